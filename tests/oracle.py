@@ -1,0 +1,58 @@
+"""Comparing a Spark result with a DuckDB statement over the same stored tables."""
+
+from __future__ import annotations
+
+import math
+import os
+from collections import Counter
+
+import duckdb
+
+TABLES = ["meter_feed", "channel_codes", "quality_codes", "purchases", "cluster_metrics"]
+
+
+def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        path = os.path.join(tables_dir, f"{name}.parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v, digits: int):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "NaN"
+        if math.isinf(v):
+            return str(v)
+        if abs(v) < 1e-9:
+            return 0.0
+        return float(f"{v:.{digits}g}") + 0.0
+    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
+        v = v.replace(tzinfo=None)
+    return v
+
+
+def rows_of(records, digits: int) -> Counter:
+    out = Counter()
+    for rec in records:
+        out[tuple(_norm(v, digits) for v in rec)] += 1
+    return out
+
+
+def assert_same(spark_df, sql: str, tables_dir: str, digits: int = 9) -> int:
+    """Assert equal column names and equal multisets of rows (floats rounded)."""
+    got = [tuple(r) for r in spark_df.collect()]
+    cursor = duck(tables_dir).execute(sql)
+    want_columns = [d[0] for d in cursor.description]
+    want = cursor.fetchall()
+    assert spark_df.columns == want_columns, (spark_df.columns, want_columns)
+    g, w = rows_of(got, digits), rows_of(want, digits)
+    if g != w:
+        missing = list((w - g).items())[:5]
+        extra = list((g - w).items())[:5]
+        raise AssertionError(f"{len(got)} rows vs {len(want)}; missing {missing}; extra {extra}")
+    return len(got)
