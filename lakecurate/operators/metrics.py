@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakecurate.operators.sequences import gaps_longer_than, with_previous
+from lakecurate.session import utc_instant
 
 MEMORY_METRIC = "YARNMemoryAvailablePercentage"
 ACTIVITY_METRIC = "AppsRunning"
@@ -106,7 +107,7 @@ def idle_gaps(metrics: DataFrame, max_idle_seconds: float = MAX_IDLE_SECONDS,
     if as_of is None:
         return gaps
     closing = activity.groupBy("cluster_id").agg(F.max("sampled_at").alias("idle_start")) \
-        .withColumn("idle_end", F.lit(as_of).cast("timestamp"))
+        .withColumn("idle_end", F.lit(utc_instant(as_of)))
     seconds = (F.unix_micros("idle_end") - F.unix_micros("idle_start")) / 1e6
     closing = closing.withColumn("idle_seconds", seconds).where(
         F.col("idle_seconds") > F.lit(float(max_idle_seconds)))
