@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lakecurate.functions.parsing import (parse_double, parse_reading_date,
                                           parse_reading_timestamp, reading_date_key)
 from lakecurate.operators import feed as ops
-from lakecurate.operators import readings
+from lakecurate.operators import graph, profiles, readings
 from lakecurate.plans.common import channel_codes, meter_feed, quality_codes
 from lakecurate.schemas import CURATED_COLUMNS, FEED_COLUMNS, LOADER_COLUMNS
 from lakecurate.sources.catalog import read_catalog_table, register_external_table
@@ -231,3 +231,13 @@ def approx_reading_quantiles(spark: SparkSession, tables: str, accuracy: int = 1
     return rows.groupBy("reading_type_desc").agg(
         F.count(F.lit(1)).alias("readings"), q.alias("__q")).select(
         "reading_type_desc", "readings", F.col("__q")[0].alias("p50"), F.col("__q")[1].alias("p99"))
+
+
+def service_point_meter_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Meters linked through shared service points or accounts, with their group and its size."""
+    return graph.meter_groups(meter_feed(spark, tables))
+
+
+def meter_load_clusters(spark: SparkSession, tables: str, k: int = 4) -> DataFrame:
+    """Meters grouped by the shape of their hourly delivered-energy profile."""
+    return profiles.cluster_load_shapes(hourly_load_profile(spark, tables), k)
