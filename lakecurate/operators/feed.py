@@ -106,9 +106,20 @@ def curate_readings(feed: DataFrame, channels: CodeTable, qualities: CodeTable,
     return derived.select(*CURATED_COLUMNS, *(keep or []))
 
 
+# Column order of wide channel tables: the channel labels in the order of the meter export's code
+# list (received and delivered energy, reactive and apparent energy, voltages, currents).
+CHANNEL_LABEL_ORDER = [
+    "KWH_REC", "KWH_DEL", "KVARH", "KVAH", "VRMS_phaseA", "VRMS_phaseB", "VRMS_phaseC",
+    "IRMS_PhaseA", "IRMS_PhaseB", "IRMS_PhaseC",
+]
+
+
 def all_channel_labels(channels: CodeTable) -> list[str]:
-    """Every distinct label of the channel code table, in table order."""
-    return channels.labels()
+    """Every distinct label of the channel code table: known labels in their standard order,
+    then any others in text order, so wide tables have a stable column order."""
+    labels = set(channels.labels())
+    known = [lab for lab in CHANNEL_LABEL_ORDER if lab in labels]
+    return known + sorted(labels - set(known))
 
 
 def feed_lines(df: DataFrame) -> DataFrame:
