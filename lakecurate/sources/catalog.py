@@ -10,7 +10,12 @@ def register_external_table(spark: SparkSession, database: str, table: str, path
     """Register the files at ``path`` as ``database.table`` without copying them."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     qualified = f"`{database}`.`{table}`"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING {fmt} LOCATION '{path}'")
+    if spark.catalog.tableExists(f"{database}.{table}"):
+        # Re-point an existing registration; only catalog metadata changes, no files.
+        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(f"{database}.{table}")
+    else:
+        spark.sql(f"CREATE TABLE {qualified} USING {fmt} LOCATION '{path}'")
     return f"{database}.{table}"
 
 
