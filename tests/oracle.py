@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import os
-from collections import Counter
 
 import duckdb
 
@@ -21,38 +20,60 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v, digits: int):
+    """A comparable form of a value: floats rounded to ``digits`` significant digits (NaN kept
+    as a marker), timestamps without zone."""
     if v is None:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        if math.isinf(v):
-            return str(v)
-        if abs(v) < 1e-9:
-            return 0.0
+        if math.isinf(v) or abs(v) < 1e-9:
+            return 0.0 if abs(v) < 1e-9 else str(v)
         return float(f"{v:.{digits}g}") + 0.0
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
+    if getattr(v, "tzinfo", None) is not None:
         v = v.replace(tzinfo=None)
     return v
 
 
-def rows_of(records, digits: int) -> Counter:
-    out = Counter()
-    for rec in records:
-        out[tuple(_norm(v, digits) for v in rec)] += 1
-    return out
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return _norm(a, 12) == _norm(b, 12)
 
 
-def assert_same(spark_df, sql: str, tables_dir: str, digits: int = 9) -> int:
-    """Assert equal column names and equal multisets of rows (floats rounded)."""
+def _same_rows(got: list[tuple], want: list[tuple]) -> tuple[list, list]:
+    """Match rows as multisets; floats match within a relative 1e-9. Rows are grouped by their
+    non-float values and matched greedily inside each group."""
+    def key(row):
+        return tuple(None if isinstance(v, float) else _norm(v, 12) for v in row)
+
+    groups: dict = {}
+    for row in want:
+        groups.setdefault(key(row), []).append(row)
+    extra = []
+    for row in got:
+        bucket = groups.get(key(row), [])
+        for i, cand in enumerate(bucket):
+            if len(cand) == len(row) and all(_close(a, b) for a, b in zip(row, cand)):
+                bucket.pop(i)
+                break
+        else:
+            extra.append(row)
+    missing = [r for bucket in groups.values() for r in bucket]
+    return missing, extra
+
+
+def assert_same(spark_df, sql: str, tables_dir: str) -> int:
+    """Assert equal column names and equal multisets of rows (floats within 1e-9 relative)."""
     got = [tuple(r) for r in spark_df.collect()]
     cursor = duck(tables_dir).execute(sql)
     want_columns = [d[0] for d in cursor.description]
     want = cursor.fetchall()
     assert spark_df.columns == want_columns, (spark_df.columns, want_columns)
-    g, w = rows_of(got, digits), rows_of(want, digits)
-    if g != w:
-        missing = list((w - g).items())[:5]
-        extra = list((g - w).items())[:5]
-        raise AssertionError(f"{len(got)} rows vs {len(want)}; missing {missing}; extra {extra}")
+    missing, extra = _same_rows(got, want)
+    if missing or extra:
+        raise AssertionError(f"{len(got)} rows vs {len(want)}; missing {missing[:5]}; "
+                             f"extra {extra[:5]}")
     return len(got)
