@@ -34,7 +34,7 @@ def build_session(app_name: str = "lakecurate", master: str | None = None,
 
 
 def use_job_time_zone(spark: SparkSession) -> None:
-    """Make timestamp parsing and date extraction run in UTC, as the feed contracts require."""
+    """Make timestamp parsing and date extraction run in UTC: feed times are UTC wall-clock times."""
     if spark.conf.get("spark.sql.session.timeZone") != JOB_TIME_ZONE:
         spark.conf.set("spark.sql.session.timeZone", JOB_TIME_ZONE)
 

@@ -12,7 +12,7 @@ from lakecurate.operators.graph import meter_groups
 from lakecurate.operators.sequences import with_previous
 from lakecurate.plans import clusters, meters, transactions
 from lakecurate.plans.reference_sql import reference_sql
-from tests.oracle import duck
+from tests.sql_compare import duck
 
 
 def _union_find(links):
