@@ -44,9 +44,20 @@ def cluster_metrics(spark: SparkSession, tables: str) -> DataFrame:
     return spread_small_input(df)
 
 
+# Code tables are fixed dimension tables; each is read once per session and table folder.
+_CODE_TABLES: dict[tuple[str, str, str], CodeTable] = {}
+
+
+def _code_table(spark: SparkSession, tables: str, name: str) -> CodeTable:
+    key = (spark.sparkContext.applicationId, tables, name)
+    if key not in _CODE_TABLES:
+        _CODE_TABLES[key] = CodeTable.from_frame(read_table(spark, tables, name))
+    return _CODE_TABLES[key]
+
+
 def channel_codes(spark: SparkSession, tables: str) -> CodeTable:
-    return CodeTable.from_frame(read_table(spark, tables, "channel_codes"))
+    return _code_table(spark, tables, "channel_codes")
 
 
 def quality_codes(spark: SparkSession, tables: str) -> CodeTable:
-    return CodeTable.from_frame(read_table(spark, tables, "quality_codes"))
+    return _code_table(spark, tables, "quality_codes")
