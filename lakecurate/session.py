@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Timestamps in the feeds are wall-clock readings that the jobs interpret as UTC.
 JOB_TIME_ZONE = "UTC"
@@ -43,8 +44,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder the cluster configures.
 
     On a cluster ``spark.checkpoint.dir`` names storage every executor can reach, and jobs write
-    their intermediate tables below it. Only when nothing is configured (a local session) is a
-    fresh local folder created and registered.
+    their intermediate tables below it. A local session without that setting gets a fresh local
+    folder; on a cluster a machine-local folder would lose data, so the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -52,6 +53,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.match(r"local(\[[^\]]*\])?$", sc.master):
+            raise ValueError("spark.checkpoint.dir must name storage that all executors share")
         configured = tempfile.mkdtemp(prefix="lakecurate-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -62,6 +65,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` below the shared checkpoint folder and return it read back.
+
+    The result has a short lineage and known size, and survives lost executors.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def utc_instant(moment: dt.datetime) -> dt.datetime:
     """A timestamp parameter as an aware UTC instant; naive values are taken to be UTC."""
     return moment if moment.tzinfo is not None else moment.replace(tzinfo=dt.timezone.utc)
