@@ -71,7 +71,7 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     The result has a short lineage and known size, and survives lost executors.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
