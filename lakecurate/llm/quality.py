@@ -146,27 +146,44 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, id: str = "d
         F.broadcast(chosen), F.col("id") == F.col("labelled")).select("place", "text", "label")
 
 
+def _scores(column: pa.Array, weights: np.ndarray) -> np.ndarray:
+    bits, scores = (len(weights) - 1).bit_length() - 1, [np.zeros(0)]
+    for block in text_blocks(column):
+        found = text_features(block, bits)
+        sums = np.concatenate([[0], np.cumsum(weights[found.index] * found.value)])
+        scores.append(squash(np.diff(sums[found.first]) + weights[-1]))
+    return np.concatenate(scores)
+
+
 def score_texts(docs: DataFrame, weights: np.ndarray, id: str = "doc_id", text: str = "text"
                 ) -> DataFrame:
     """(doc_id, score) of every row."""
-    bits = (len(weights) - 1).bit_length() - 1
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = shared.value
         for batch in batches:
-            for block in text_blocks(batch.column(1)):
-                found = text_features(block, bits)
-                sums = np.concatenate([[0], np.cumsum(weights[found.index] * found.value)])
-                scores = squash(np.diff(sums[found.first]) + weights[-1])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[block.rows], pa.array(scores.astype(float))],
-                    ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(_scores(batch.column(1), shared.value))],
+                ["doc_id", "score"])
 
     rows = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
     return rows.mapInArrow(score, "doc_id long, score double")
 
 
+def keep_accepted(docs: DataFrame, weights: np.ndarray, text: str = "text",
+                  threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` that score at least ``threshold``."""
+    shared = docs.sparkSession.sparkContext.broadcast(weights)
+    place = docs.columns.index(text)
+
+    def accept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = _scores(batch.column(place), shared.value)
+            yield batch.filter(pa.array(scores >= threshold))
+
+    return docs.mapInArrow(accept, docs.schema)
+
+
 def learn_quality(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     """Weights learned from the labelled documents that are not held out."""
     return train(training_sample(docs, labels.where(~held_out("doc_id", 5)), "quality"))
