@@ -11,6 +11,7 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain, count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -104,11 +105,24 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 def word_hashes(data: np.ndarray, words: Words) -> np.ndarray:
     """A 64-bit hash of each word's bytes, the same wherever the word stands."""
-    n = 1 << max(22, int(len(data)).bit_length())
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * _powers(BASE, n)[:len(data)], out=sums[1:])
-    shift = _powers(pow(BASE, -1, 1 << 64), n)[words.starts]
-    return mix((sums[words.ends] - sums[words.starts]) * shift)
+    hashes, start = np.empty(len(words.starts), np.uint64), 0
+    while start < len(hashes):
+        # A stretch of words at a time, so that the tables of powers stay small.
+        begin = words.starts[start]
+        stop = max(start + 1, int(np.searchsorted(words.ends, begin + BLOCK_BYTES, "right")))
+        part = slice(start, stop)
+        codes = _BYTE_CODES[data[begin:words.ends[stop - 1]]]
+        hashes[part] = span_hashes(codes, words.starts[part] - begin, words.ends[part] - begin)
+        start = stop
+    return hashes
+
+
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each span of ``values``, the same wherever the span stands."""
+    n = 1 << max(22, (len(values) - 1).bit_length())
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _powers(BASE, n)[:len(values)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _powers(pow(BASE, -1, 1 << 64), n)[starts])
 
 
 def run_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
@@ -129,6 +143,8 @@ def run_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
 _WIDE_SPACES = np.array([int.from_bytes(chr(c).encode(), "big") for c in (
     0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)])
 
+_ASCII_BREAK = np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0D])
+_VISIBLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0x80, 0x100)])
 _ASCII_LETTER = np.isin(np.arange(256), [*range(0x41, 0x5B), *range(0x61, 0x7B)])
 _ASCII_MARK = np.isin(np.arange(256), [i for i in range(0x21, 0x7F) if not chr(i).isalnum()])
 
@@ -142,8 +158,7 @@ def _pieces(block: Block) -> np.ndarray:
     data = block.data
     cut = np.zeros(len(data), bool)
     cut[1:] = _ASCII_MARK[data[1:]] & _ASCII_LETTER[data[:-1]]
-    space = np.isin(data, (0x20, 0x09, 0x0A, 0x0D))
-    at = np.flatnonzero(space[1:] & ((data[:-1] > 0x20) & (data[:-1] != 0x7F))) + 1
+    at = np.flatnonzero(_ASCII_BREAK[data[1:]] & _VISIBLE[data[:-1]]) + 1
     wide = data[at - 1] >= 0x80
     if wide.any():
         last = at[wide]
@@ -157,7 +172,7 @@ def _pieces(block: Block) -> np.ndarray:
 
 
 # Pieces whose ids a worker remembers; the ones met first are mostly the frequent ones.
-REMEMBERED_PIECES = 600_000
+REMEMBERED_PIECES = 800_000
 
 
 class PieceEncoder:
@@ -176,18 +191,18 @@ class PieceEncoder:
     def encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of all pieces in one array, and each piece's start and size there."""
         known = len(self.index)
-        place = np.fromiter((self.index.get(p, -1) for p in pieces), np.int64, len(pieces))
+        place = np.fromiter(map(self.index.get, pieces, repeat(-1)), np.int64, len(pieces))
         new = np.flatnonzero(place < 0)
         found = [e.ids for e in self.tokenizer.encode_batch_fast(
             [pieces[i] for i in new], add_special_tokens=False)]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         place[new] = known + np.arange(len(new))
         ids = np.concatenate([self.ids, np.fromiter(
-            (i for piece in found for i in piece), np.uint32, int(sizes.sum()))])
+            chain.from_iterable(found), np.uint32, int(sizes.sum()))])
         ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
         kept = new[:REMEMBERED_PIECES - known]
         if len(kept):
-            self.index.update((pieces[i], known + k) for k, i in enumerate(kept))
+            self.index.update(zip(map(pieces.__getitem__, kept.tolist()), count(known)))
             self.ends = ends[:known + len(kept) + 1]
             self.ids = ids[:self.ends[-1]]
         return ids, ends[place], ends[place + 1] - ends[place]

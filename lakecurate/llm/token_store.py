@@ -44,13 +44,13 @@ class WaveletMatrix:
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
         planes, zeros = [], []
         depth = max(1, int(ids.max()).bit_length()) if len(ids) else 1
+        ids = ids.astype(np.uint16 if depth <= 16 else np.uint32)
         for level in reversed(range(depth)):
-            bits = (ids >> ids.dtype.type(level)) & ids.dtype.type(1)
-            planes.append(np.packbits(bits.astype(np.uint8), bitorder="little").tobytes())
-            high = bits.astype(bool)
-            low = ids[~high]
+            high = (ids & ids.dtype.type(1 << level)) != 0
+            planes.append(np.packbits(high, bitorder="little").tobytes())
+            low = np.compress(~high, ids)
             zeros.append(len(low))
-            ids = np.concatenate([low, ids[high]])
+            ids = np.concatenate([low, np.compress(high, ids)])
         return cls(len(ids), planes, zeros)
 
     def _bits(self, level: int) -> np.ndarray:
@@ -127,8 +127,8 @@ class WaveletMatrix:
         for level in reversed(range(len(self.planes))):
             high = self._bits(level)
             before = np.empty_like(ids)
-            before[~high] = ids[:self.zeros[level]]
-            before[high] = ids[self.zeros[level]:] | ids.dtype.type(
+            before[np.flatnonzero(~high)] = ids[:self.zeros[level]]
+            before[np.flatnonzero(high)] = ids[self.zeros[level]:] | ids.dtype.type(
                 1 << (len(self.planes) - 1 - level))
             ids = before
         return ids
