@@ -13,7 +13,8 @@ remove, and each block cuts them out of its documents.
 
 Words are runs of bytes other than space and tab to carriage return. Passages are judged on the
 input, not on what is left. NULL and wordless texts have no words and keep an empty text. A NULL
-id counts as the smallest; of rows that share an id, one counts as earlier. An empty table gives
+id counts as the smallest. Rows that share an id are not told apart, but at least
+one copy of a passage stays. An empty table gives
 an empty result.
 """
 
@@ -27,32 +28,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecurate.llm.text import (BASE, NOT_SPACE, Words, _powers, documents, find_words, mix,
-                                 ranges, run_hashes, text_blocks, word_hashes)
+from lakecurate.llm.text import (NOT_SPACE, documents, find_words, pack, ranges, rows_of,
+                                 run_hashes, span_hashes, text_blocks, unpack, word_hashes)
 from lakecurate.session import materialize
 
 PASSAGE_WORDS = 20
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 # Words in one group of suffixes, on average.
-GROUP_WORDS = 4_000_000
+GROUP_WORDS = 2_000_000
 # A word is frequent when it makes up at least this share of all words: 1,000 words at most.
 FREQUENT_SHARE = 1e-3
 SMALLEST_ID = -(1 << 63)
 
 
-def pack(values: np.ndarray) -> bytes:
-    """Compress whole numbers: equal bytes of all values side by side, then zstd."""
-    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T)
-    return len(values).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
-
-
-def unpack(data: bytes, kind: type) -> np.ndarray:
-    size, width = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
-    planes = pa.decompress(data[8:], size * width, codec="zstd", asbytes=True)
-    planes = np.frombuffer(planes, np.uint8).reshape(width, size)
-    return np.ascontiguousarray(planes.T).view(kind).ravel()
-
-
 def common_words(docs: DataFrame, text: str) -> tuple[int, np.ndarray]:
     """The number of words and the hashes of the most frequent ones, ascending."""
 
@@ -86,65 +74,79 @@ def suffix_groups(hashes: np.ndarray, starts: np.ndarray, frequent: np.ndarray,
         rare = frequent[place] != hashes
     places = np.where(rare, np.arange(len(hashes)), len(hashes))
     ends = np.minimum(np.minimum.accumulate(places[::-1])[::-1][starts], starts + depth - 1)
-    size = 1 << max(22, len(hashes).bit_length())
-    sums = np.concatenate([np.zeros(1, np.uint64),
-                           np.cumsum(hashes * _powers(BASE, size)[:len(hashes)])])
-    prefix = (sums[ends + 1] - sums[starts]) * _powers(pow(BASE, -1, 1 << 64), size)[starts]
-    return (mix(prefix) % np.uint64(groups)).astype(np.int64)
+    return (span_hashes(hashes, starts, ends + 1) % np.uint64(groups)).astype(np.int64)
 
 
-def block_rows(docs: DataFrame, id: str, text: str, groups: int, frequent: np.ndarray,
-               passage_words: int) -> DataFrame:
-    """Blocks of documents and their suffixes, one row each.
-
-    A row with ``group`` -1 holds a block's documents and its own later occurrences. The others
-    hold the block's suffixes of one group: path hash, document and start.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
-    names = ["block", "group", "doc_ids", "starts", "paths", "ends", "texts"]
-
-    def row(block: str, group: int, *values: bytes | None) -> list:
-        return [block, group, *values, *[None] * (5 - len(values))]
+def text_rows(docs: DataFrame, id: str, text: str) -> DataFrame:
+    """Blocks of documents in the order of their ids: (block, doc_ids, ends, texts), compressed."""
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd", compression_level=6)
         for batch in batches:
             ids = batch.column(0).fill_null(SMALLEST_ID).to_numpy()
             order = np.argsort(ids, kind="stable")
-            ids, column = ids[order], batch.column(1).take(pa.array(order))
-            for block in text_blocks(column, BLOCK_BYTES):
-                name, doc_ids = uuid.uuid4().hex, ids[block.rows]
-                words = find_words(block.data, block.offsets, NOT_SPACE)
-                hashes = word_hashes(block.data, words)
-                sizes = np.maximum(np.diff(words.first) - passage_words + 1, 0)
-                starts = ranges(words.first[:-1], sizes)
-                paths = run_hashes(hashes, passage_words)[starts]
-                order = np.argsort(paths, kind="stable")
-                later = np.zeros(len(paths), bool)
-                later[1:] = paths[order][1:] == paths[order][:-1]
-                rows = [row(name, -1, pack(doc_ids), pack(starts[order[later]].astype(np.uint32)),
-                            None, pack(block.offsets), pa.compress(
-                                np.ascontiguousarray(block.data), codec="zstd", asbytes=True))]
-                first = order[~later]
-                group = suffix_groups(hashes, starts[first], shared.value, groups, passage_words)
-                by_group = np.argsort(group, kind="stable")
-                cuts = np.searchsorted(group[by_group], np.arange(groups + 1))
-                owner = np.repeat(np.arange(len(sizes)), sizes)
-                for g in np.flatnonzero(np.diff(cuts)).tolist():
-                    part = first[by_group[cuts[g]:cuts[g + 1]]]
-                    own = owner[part]
-                    rows.append(row(
-                        name, g, pack(doc_ids[own]),
-                        pack((starts[part] - words.first[own]).astype(np.uint32)),
-                        pack(np.diff(paths[part], prepend=np.uint64(0)))))
-                types = [pa.string(), pa.int64(), *[pa.binary()] * 5]
-                for r in rows:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([v], t) for v, t in zip(r, types)], names)
+            for block in text_blocks(batch.column(1).take(pa.array(order)), BLOCK_BYTES):
+                row = [uuid.uuid4().hex, pack(ids[order][block.rows]), pack(block.offsets),
+                       codec.compress(np.ascontiguousarray(block.data), asbytes=True)]
+                yield pa.RecordBatch.from_arrays([pa.array([v]) for v in row],
+                                                 ["block", "doc_ids", "ends", "texts"])
 
     rows = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
-    return materialize(rows.mapInArrow(split, (
-        "block string, group long, doc_ids binary, starts binary, paths binary, ends binary, "
-        "texts binary")), "suffix-groups")
+    return materialize(rows.mapInArrow(
+        gather, "block string, doc_ids binary, ends binary, texts binary"), "text-blocks")
+
+
+def read_texts(ends: bytes, texts: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes and offsets of a block's texts."""
+    offsets = unpack(ends, np.int64)
+    data = pa.decompress(texts, int(offsets[-1]), codec="zstd", asbytes=True)
+    return np.frombuffer(data, np.uint8), offsets
+
+
+def split_suffixes(blocks: DataFrame, groups: int, frequent: np.ndarray, passage_words: int
+                   ) -> DataFrame:
+    """(block, group, doc_ids, starts, paths): a block's suffixes of one group.
+
+    Only the first suffix of each path in a block takes part. The others are listed without
+    paths: the block has an earlier occurrence of them itself.
+    """
+    shared = blocks.sparkSession.sparkContext.broadcast(frequent)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in rows_of(batch)):
+            doc_ids = unpack(row["doc_ids"], np.int64)
+            data, offsets = read_texts(row["ends"], row["texts"])
+            words = find_words(data, offsets, NOT_SPACE)
+            hashes = word_hashes(data, words)
+            sizes = np.maximum(np.diff(words.first) - passage_words + 1, 0)
+            starts = ranges(words.first[:-1], sizes)
+            paths = run_hashes(hashes, passage_words)[starts]
+            order = np.argsort(paths, kind="stable")
+            later = np.zeros(len(paths), bool)
+            later[1:] = paths[order][1:] == paths[order][:-1]
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            own, first = np.sort(order[later]), order[~later]
+            group = suffix_groups(hashes, starts[first], shared.value, groups, passage_words)
+            by_group = np.argsort(group, kind="stable")
+            cuts = np.searchsorted(group[by_group], np.arange(groups + 1))
+            parts = [(g, first[by_group[cuts[g]:cuts[g + 1]]])
+                     for g in np.flatnonzero(np.diff(cuts)).tolist()]
+            for g, part in [*parts, (-1, own)] if len(own) else parts:
+                values = [row["block"], g if g >= 0 else hash_group(row["block"], groups),
+                          pack(doc_ids[owner[part]]),
+                          pack((starts[part] - words.first[owner[part]]).astype(np.uint32)),
+                          pack(np.diff(paths[part], prepend=np.uint64(0))) if g >= 0 else None]
+                types = [pa.string(), pa.int64(), *[pa.binary()] * 3]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([v], t) for v, t in zip(values, types)],
+                    ["block", "group", "doc_ids", "starts", "paths"])
+
+    return blocks.mapInArrow(split, "block string, group long, doc_ids binary, starts binary, "
+                                    "paths binary")
+
+
+def hash_group(block: str, groups: int) -> int:
+    return int(block, 16) % groups
 
 
 def later_leaves(paths: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -159,35 +161,37 @@ def later_leaves(paths: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray) ->
     return leaves[1:][paths[leaves][1:] == paths[leaves][:-1]]
 
 
-def find_repeats(rows: DataFrame) -> DataFrame:
-    """(block, doc_ids, starts): the occurrences that a block has to remove, per group."""
+def find_repeats(suffixes: DataFrame) -> DataFrame:
+    """(block, doc_ids, starts): the occurrences that a block has to remove."""
+
+    def answer(block: str, ids: bytes, starts: bytes) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([v]) for v in (block, ids, starts)],
+                                          ["block", "doc_ids", "starts"])
+
+    def compare(held: list[tuple]) -> Iterator[pa.RecordBatch]:
+        if not held:
+            return
+        ids, starts, paths = (np.concatenate([part[i] for part in held]) for i in (1, 2, 3))
+        later = np.sort(later_leaves(paths, ids, starts))
+        bounds = np.searchsorted(later, np.cumsum([0, *(len(part[1]) for part in held)]))
+        for part, a, b in zip(held, bounds, bounds[1:]):
+            if a < b:
+                yield answer(part[0], pack(ids[later[a:b]]), pack(starts[later[a:b]]))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, held = None, []
+        for row in (row for batch in batches for row in rows_of(batch)):
+            if row["paths"] is None:
+                yield answer(row["block"], row["doc_ids"], row["starts"])
+                continue
+            if row["group"] != group:
+                yield from compare(held)
+                group, held = row["group"], []
+            held.append((row["block"], unpack(row["doc_ids"], np.int64),
+                         unpack(row["starts"], np.uint32),
+                         np.cumsum(unpack(row["paths"], np.uint64))))
+        yield from compare(held)
 
-        def finish() -> Iterator[pa.RecordBatch]:
-            ids, starts, paths = (np.concatenate([part[i] for part in held]) for i in (1, 2, 3))
-            later = np.sort(later_leaves(paths, ids, starts))
-            bounds = np.searchsorted(later, np.cumsum([0, *(len(part[1]) for part in held)]))
-            for part, a, b in zip(held, bounds, bounds[1:]):
-                if a < b:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([part[0]]), pa.array([pack(ids[later[a:b]])]),
-                         pa.array([pack(starts[later[a:b]])])], ["block", "doc_ids", "starts"])
-
-        for batch in batches:
-            for i in range(len(batch)):
-                block, now, ids, starts, paths = (column[i].as_py() for column in batch.columns)
-                if now != group and held:
-                    yield from finish()
-                    held = []
-                group = now
-                held.append((block, unpack(ids, np.int64), unpack(starts, np.uint32),
-                             np.cumsum(unpack(paths, np.uint64))))
-        if held:
-            yield from finish()
-
-    suffixes = rows.where("group >= 0").select("block", "group", "doc_ids", "starts", "paths")
     return suffixes.repartition("group").sortWithinPartitions("group").mapInArrow(
         search, "block string, doc_ids binary, starts binary")
 
@@ -195,15 +199,13 @@ def find_repeats(rows: DataFrame) -> DataFrame:
 def cut_texts(head: dict, answers: list[tuple[bytes, bytes]], passage_words: int
               ) -> pa.RecordBatch:
     """A block's documents without the words that its later occurrences cover."""
-    offsets, doc_ids = unpack(head["ends"], np.int64), unpack(head["doc_ids"], np.int64)
-    data = np.frombuffer(pa.decompress(head["texts"], int(offsets[-1]), codec="zstd",
-                                       asbytes=True), np.uint8)
+    doc_ids = unpack(head["doc_ids"], np.int64)
+    data, offsets = read_texts(head["ends"], head["texts"])
     words = find_words(data, offsets, NOT_SPACE)
     covered = np.zeros(len(words.starts) + 1, np.int64)
-    own = unpack(head["starts"], np.uint32).astype(np.int64)
-    found = [own, *(words.first[np.searchsorted(doc_ids, unpack(ids, np.int64))]
-                    + unpack(starts, np.uint32) for ids, starts in answers)]
-    for starts in found:
+    for ids, starts in answers:
+        starts = words.first[np.searchsorted(doc_ids, unpack(ids, np.int64))] + unpack(
+            starts, np.uint32)
         np.add.at(covered, starts, 1)
         np.add.at(covered, starts + passage_words, -1)
     kept = np.cumsum(covered[:-1]) == 0
@@ -227,23 +229,20 @@ def drop_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "tex
                            passage_words: int = PASSAGE_WORDS) -> DataFrame:
     """(doc_id, n_words, n_removed, text) per row; ``text`` has the kept words, one space apart."""
     total, frequent = common_words(docs, text)
-    rows = block_rows(docs, id, text, total // GROUP_WORDS + 1, frequent, passage_words)
-    answers = find_repeats(rows).select("block", F.lit(1).alias("part"), "doc_ids", "starts")
-    blocks = rows.where("group = -1").select("block", F.lit(0).alias("part"), "doc_ids", "starts",
-                                             "ends", "texts")
-    together = blocks.unionByName(answers, allowMissingColumns=True)
+    blocks = text_rows(docs, id, text)
+    suffixes = split_suffixes(blocks, total // GROUP_WORDS + 1, frequent, passage_words)
+    together = blocks.withColumn("part", F.lit(0)).unionByName(
+        find_repeats(suffixes).withColumn("part", F.lit(1)), allowMissingColumns=True)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head, answers = None, []
-        for batch in batches:
-            for i in range(len(batch)):
-                row = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
-                if row["part"]:
-                    answers.append((row["doc_ids"], row["starts"]))
-                    continue
-                if head:
-                    yield cut_texts(head, answers, passage_words)
-                head, answers = row, []
+        for row in (row for batch in batches for row in rows_of(batch)):
+            if row["part"]:
+                answers.append((row["doc_ids"], row["starts"]))
+                continue
+            if head:
+                yield cut_texts(head, answers, passage_words)
+            head, answers = row, []
         if head:
             yield cut_texts(head, answers, passage_words)
 
