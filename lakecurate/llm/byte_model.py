@@ -3,15 +3,16 @@
 The model predicts each byte of a word from the bytes before it in that word: from all of them
 first, then from the last ``ORDER`` of them and fewer. Contexts form a trie with counts of the
 bytes that followed. A byte that the longest context has not seen costs an escape, whose chance
-grows with the number of different bytes seen there, and falls
-back to the next shorter context; there, the bytes that the longer one had seen are excluded.
-Below the empty context all remaining bytes are equally likely.
+grows with the number of different bytes seen there, and falls back to the next shorter context;
+there, the bytes that the longer one had seen are excluded. Below the empty context all remaining
+bytes are equally likely.
 
 Because contexts begin with the word, a word costs the same everywhere. So every distinct word is
-scored once, in the vocabulary, and documents add up the costs of their words. Documents are kept
-in blocks with a word list each; the words' counts and costs return to their blocks by a join, and
-no task sees the whole vocabulary. The trie is counted over all training documents. Only its most
-frequent entries, at most ``TRIE_ENTRIES``, are sent to the tasks.
+counted and scored once, in the vocabulary, and documents add up the costs of their words.
+Documents are kept in blocks with a word list each. The lists are split into groups by the words'
+first bytes; a group counts its words over all blocks, scores them, and answers every block. No
+task sees the whole vocabulary. The trie is counted over all training documents; the entries that
+make up less than ``RARE_ENTRY`` of the training words are left out of it, which bounds its size.
 
 Words are runs of bytes other than space and tab to carriage return, after lower-casing A-Z. One
 end follows the last word. NULL and empty texts consist of the end alone. A NULL id counts as
@@ -23,6 +24,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -30,18 +33,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecurate.llm.quality import held_out
-from lakecurate.llm.text import (LOWER, NOT_SPACE, Words, documents, find_words, text_blocks,
-                                 word_hashes)
+from lakecurate.llm.text import (LOWER, NOT_SPACE, Words, documents, find_words, mix, pack, rows_of,
+                                 text_blocks, unpack, word_hashes)
 from lakecurate.session import materialize
 
-# Bytes of a short context; six, the predicted byte and the length fit one 64-bit key.
-ORDER = 6
-# Entries of the trie that tasks receive, 24 bytes each.
-TRIE_ENTRIES = 1 << 21
+# Bytes of a short context; they, the predicted byte and the level fit one 64-bit key.
+ORDER = 4
+# Entries seen less often than this share of the training words are left out of the trie. Words
+# have about ten bytes and ORDER + 2 levels, so the trie cannot outgrow a fixed size;
+# in real text it has one or two million entries.
+RARE_ENTRY = 5e-7
 BLOCK_BYTES = 16 << 20
 SMOOTHING = 0.1
 # Part of a count that each different byte of a context leaves for bytes not seen there.
 ESCAPE = 0.35
+END = b"\n"
 
 
 @dataclass
@@ -109,8 +115,8 @@ def build_trie(entries: np.ndarray, shorter: np.ndarray, counts: np.ndarray) ->
 def spell(words: list[bytes]) -> Spelling:
     """Spell out words, each with its closing space; the end of a text is one line feed."""
     data = np.frombuffer(b"".join(
-        b" \n" if word == b"\n" else b" " + word + b" " for word in words), np.uint8)
-    sizes = np.fromiter((2 if w == b"\n" else len(w) + 2 for w in words), np.int64, len(words))
+        b" \n" if word == END else b" " + word + b" " for word in words), np.uint8)
+    sizes = np.fromiter((2 if w == END else len(w) + 2 for w in words), np.int64, len(words))
     begins = np.cumsum(sizes) - sizes
     start = np.repeat(begins, sizes)
     place = np.arange(len(data))
@@ -146,92 +152,145 @@ def word_costs(words: list[bytes], trie: Trie) -> np.ndarray:
     return np.add.reduceat(cost, spelling.first) if len(words) else cost
 
 
-def word_blocks(docs: DataFrame, id: str, text: str, trained: str) -> DataFrame:
-    """One row per block of documents: its word list, their training counts, and who uses them.
+def pack_words(words: list[bytes]) -> bytes:
+    return pack(np.frombuffer(b" ".join(words), np.uint8))
 
-    ``uses`` lists each document's distinct words by their place in the list, ``times`` how often
-    each occurs there; the uses of document ``i`` end at ``ends[i]``.
+
+def unpack_words(data: bytes) -> list[bytes]:
+    return unpack(data, np.uint8).tobytes().split(b" ")
+
+
+def first_bytes(data: np.ndarray, words: Words) -> np.ndarray:
+    """A hash of the first bytes of each word, as many as a short context holds."""
+    code = np.zeros(len(words.starts), np.uint64)
+    for i in range(ORDER):
+        code = code << np.uint64(8) | data[np.minimum(words.starts + i, words.ends - 1)]
+    return mix(code)
+
+
+def word_blocks(docs: DataFrame, id: str, text: str, trained: str, groups: int) -> DataFrame:
+    """Blocks of documents and their word lists.
+
+    A row with ``group`` -1 lists who uses which word of the block: ``uses`` has the places of
+    each document's distinct words, ``times`` how often each occurs, and the uses of document
+    ``i`` end at ``ends[i]``. The other rows hold the block's words of one group, in that order,
+    with their hashes and training counts.
     """
-    schema = {"block": pa.string(), "doc_ids": pa.list_(pa.int64()), "ends": pa.list_(pa.int64()),
-              "uses": pa.binary(), "times": pa.binary(), "words": pa.list_(pa.binary()),
-              "counts": pa.list_(pa.int64())}
+    schema = {"block": pa.string(), "group": pa.int64(), "doc_ids": pa.list_(pa.int64()),
+              "ends": pa.binary(), "uses": pa.binary(), "times": pa.binary(),
+              "words": pa.binary(), "hashes": pa.binary(), "counts": pa.binary()}
+
+    def row(*values) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array([v], t) for v, t in zip(values, schema.values())], list(schema))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(1), BLOCK_BYTES):
-                data = LOWER[block.data]
-                spans = find_words(data, block.offsets, NOT_SPACE)
-                known, example, which = np.unique(
-                    word_hashes(data, spans), return_index=True, return_inverse=True)
-                words = [data[a:b].tobytes() for a, b in zip(
-                    spans.starts[example].tolist(), spans.ends[example].tolist())]
-                texts = len(block.offsets) - 1
-                per_text = np.diff(spans.first)
+                data, texts = LOWER[block.data], len(block.offsets) - 1
+                spans, name = find_words(data, block.offsets, NOT_SPACE), uuid.uuid4().hex
+                # Every text's end is one more word, with a hash of its own.
+                owner = np.concatenate([np.repeat(np.arange(texts), np.diff(spans.first)),
+                                        np.arange(texts)])
+                hashes = np.concatenate([word_hashes(data, spans), np.zeros(texts, np.uint64)])
+                known, example, which = np.unique(hashes, return_index=True, return_inverse=True)
+                part = np.append(first_bytes(data, spans), np.zeros(1, np.uint64))[
+                    np.minimum(example, len(spans.starts))] % np.uint64(groups)
+                order = np.argsort(part, kind="stable")
+                which = np.argsort(order)[which]
                 learn = batch.column(2)[block.rows].to_numpy(zero_copy_only=False).astype(bool)
-                counts = np.bincount(which[np.repeat(learn, per_text)], minlength=len(known))
-                # The end is the last word of the list and closes every text.
-                width = len(known) + 1
-                pairs = np.concatenate([np.repeat(np.arange(texts), per_text) * width + which,
-                                        np.arange(texts) * width + len(known)])
-                pairs, times = np.unique(pairs, return_counts=True)
-                ends = np.searchsorted(pairs, np.arange(1, texts + 1) * width)
-                row = [uuid.uuid4().hex, batch.column(0)[block.rows].to_pylist(), ends,
-                       (pairs % width).astype(np.uint32).tobytes(),
-                       times.astype(np.uint32).tobytes(), [*words, b"\n"],
-                       np.append(counts, np.count_nonzero(learn))]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([v], t) for v, t in zip(row, schema.values())], list(schema))
+                counts = np.bincount(which[learn[owner]], minlength=len(known)).astype(np.uint32)
+                uses, times = np.unique(owner * len(known) + which, return_counts=True)
+                ends = np.searchsorted(uses, np.arange(1, texts + 1) * len(known))
+                yield row(name, -1, batch.column(0)[block.rows].to_pylist(), pack(ends),
+                          pack((uses % len(known)).astype(np.uint32)),
+                          pack(times.astype(np.uint32)), None, None, None)
+                known, example = known[order], example[order]
+                cuts = np.searchsorted(part[order], np.arange(groups + 1))
+                for g in np.flatnonzero(np.diff(cuts)).tolist():
+                    own = slice(cuts[g], cuts[g + 1])
+                    words = [data[spans.starts[e]:spans.ends[e]].tobytes()
+                             if e < len(spans.starts) else END for e in example[own].tolist()]
+                    yield row(name, g, None, None, None, None, pack_words(words),
+                              pack(known[own]), pack(counts[own]))
 
     rows = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"), trained)
     return materialize(rows.mapInArrow(gather, (
-        "block string, doc_ids array<long>, ends array<long>, uses binary, times binary, "
-        "words array<binary>, counts array<long>")), "word-blocks")
-
-
-def learn_trie(vocabulary: DataFrame, max_entries: int = TRIE_ENTRIES) -> Trie:
-    """Count contexts over (word, count) rows and keep the most frequent entries."""
+        "block string, group long, doc_ids array<long>, ends binary, uses binary, times binary, "
+        "words binary, hashes binary, counts binary")), "word-blocks")
+def build_vocabulary(blocks: DataFrame) -> DataFrame:
+    """One row per group: its distinct words, their counts, and where each block's words are."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in rows_of(batch))
+        for group, part in groupby(rows, key=itemgetter("group")):
+            part = [(row["block"], unpack_words(row["words"]), unpack(row["hashes"], np.uint64),
+                     unpack(row["counts"], np.uint32)) for row in part]
+            words = [word for _, own, _, _ in part for word in own]
+            known, example, which = np.unique(np.concatenate([hashes for _, _, hashes, _ in part]),
+                                              return_index=True, return_inverse=True)
+            counts = np.bincount(which, np.concatenate([own for *_, own in part]), len(known))
+            cuts = np.cumsum([len(own) for _, own, _, _ in part])[:-1]
+            places = [pack(own.astype(np.uint32)) for own in np.split(which, cuts)]
+            values = [group, pack_words([words[i] for i in example.tolist()]),
+                      pack(counts.astype(np.int64)), int(counts.sum()), np.count_nonzero(counts),
+                      [block for block, *_ in part], places]
+            yield pa.RecordBatch.from_arrays([pa.array([v]) for v in values], [
+                "group", "words", "counts", "tokens", "distinct", "blocks", "places"])
+
+    lists = blocks.where("group >= 0").select("block", "group", "words", "hashes", "counts")
+    return materialize(lists.repartition("group").sortWithinPartitions("group").mapInArrow(
+        merge, "group long, words binary, counts binary, tokens long, distinct long, "
+               "blocks array<string>, places array<binary>"), "vocabulary")
+
+
+def learn_trie(vocabulary: DataFrame, tokens: int) -> Trie:
+    """Count the contexts of all training words and keep the entries that are not rare."""
+    least = max(1, int(tokens * RARE_ENTRY))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            spelling = spell(batch.column(0).to_pylist())
+        for row in (row for batch in batches for row in rows_of(batch)):
+            times, words = unpack(row["counts"], np.int64), unpack_words(row["words"])
+            spelling = spell([words[i] for i in np.flatnonzero(times).tolist()])
             sizes = np.diff(np.append(spelling.first, len(spelling.codes)))
-            weights = np.repeat(batch.column(1).to_numpy(), sizes)
+            weights = np.repeat(times[times > 0], sizes)
             for level in range(ORDER + 2):
                 deep = np.flatnonzero(spelling.depth >= level)
                 keys, example, place = np.unique(spelling.entries(level, deep), return_index=True,
                                                  return_inverse=True)
-                shorter = spelling.entries(max(level - 1, 0), deep[example])
                 sums = np.bincount(place, weights[deep], len(keys)).astype(np.int64)
+                # Words with the same long beginning are all in this group: their count is final.
+                kept = sums >= (least if level > ORDER else 1)
+                shorter = spelling.entries(max(level - 1, 0), deep[example[kept]])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.view(np.int64)), pa.array(shorter.view(np.int64)),
-                     pa.array(sums)], ["entry", "shorter", "count"])
+                    [pa.array(keys[kept].view(np.int64)), pa.array(shorter.view(np.int64)),
+                     pa.array(sums[kept])], ["entry", "shorter", "count"])
 
-    entries = materialize(vocabulary.where("count > 0").select("word", "count").mapInArrow(
+    entries = vocabulary.select("words", "counts").mapInArrow(
         count, "entry long, shorter long, count long").groupBy("entry").agg(
-        F.min("shorter").alias("shorter"), F.sum("count").alias("count")),
-        "trie-entries")
-    # How many entries have at least 1, 2, 4, ... occurrences; an entry's shorter contexts have no
-    # fewer, so the trie stays whole at any limit.
-    sizes = dict(entries.groupBy(F.floor(F.log2("count")).cast("int")).count().collect())
-    least = next(n for n in range(65) if sum(v for k, v in sizes.items() if k >= n) <= max_entries)
-    kept = entries.where(F.col("count") >= F.lit(1 << min(least, 62))).toArrow()
+        F.min("shorter").alias("shorter"), F.sum("count").alias("count"))
+    kept = entries.where(F.col("count") >= least).toArrow()
     keys, shorter = (kept.column(c).to_numpy().view(np.uint64) for c in ("entry", "shorter"))
     order = np.argsort(keys)
     return build_trie(keys[order], shorter[order], kept.column("count").to_numpy()[order])
 
 
-def score_words(vocabulary: DataFrame, trie: Trie) -> DataFrame:
-    """Add ``cost``, the log10 probability of each word."""
+def answer_blocks(vocabulary: DataFrame, trie: Trie) -> DataFrame:
+    """(block, group, counts, costs): what a block needs to know about its words of a group."""
     shared = vocabulary.sparkSession.sparkContext.broadcast(trie)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            costs = word_costs(batch.column(0).to_pylist(), shared.value)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(costs)],
-                                             ["word", "count", "cost"])
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in rows_of(batch)):
+            counts = unpack(row["counts"], np.int64)
+            costs = word_costs(unpack_words(row["words"]), shared.value).astype(np.float32)
+            for block, places in zip(row["blocks"], row["places"]):
+                places = unpack(places, np.uint32)
+                values = block, row["group"], pack(counts[places]), pack(costs[places])
+                yield pa.RecordBatch.from_arrays([pa.array([v]) for v in values],
+                                                 ["block", "group", "counts", "costs"])
 
-    return vocabulary.select("word", "count").mapInArrow(
-        score, "word binary, count long, cost double")
+    return vocabulary.select("group", "words", "counts", "blocks", "places").mapInArrow(
+        answer, "block string, group long, counts binary, costs binary")
 
 
 def score_documents(docs: DataFrame, trained: str, id: str = "doc_id", text: str = "text"
@@ -241,51 +300,32 @@ def score_documents(docs: DataFrame, trained: str, id: str = "doc_id", text: str
     Returns doc_id, n_tokens, n_known, train_tokens, base_score and score. The base is a word
     frequency model with additive smoothing; both scores are log10 probabilities.
     """
-    blocks = word_blocks(docs, id, text, trained)
-    listed = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")))
-    listed = listed.select("block", F.col("pos").alias("place"), "col.words", "col.counts")
-    vocabulary = materialize(listed.groupBy(F.col("words").alias("word")).agg(
-        F.sum("counts").alias("count")), "vocabulary")
-    tokens, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)),
-                                      F.count_if(F.col("count") > 0)).first()
-    scored = materialize(score_words(vocabulary, learn_trie(vocabulary)), "word-costs")
-    answers = listed.select("block", "place", "words").join(scored, F.col("words") == F.col("word"))
-    uses = blocks.select("block", F.lit(-1).alias("place"), F.lit(0).cast("long").alias("count"),
-                         F.lit(0.0).alias("cost"), "doc_ids", "ends", "uses", "times")
-    together = uses.unionByName(answers.select("block", "place", "count", "cost"),
-                                allowMissingColumns=True)
+    # As many groups as input splits: each then gets about one split's worth of words.
+    blocks = word_blocks(docs, id, text, trained, max(1, docs.rdd.getNumPartitions()))
+    vocabulary = build_vocabulary(blocks)
+    tokens, distinct = (n or 0 for n in vocabulary.agg(F.sum("tokens"), F.sum("distinct")).first())
+    answers = answer_blocks(vocabulary, learn_trie(vocabulary, tokens))
     scale = float(np.log10(tokens + SMOOTHING * (distinct + 1)))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        head, counts, costs = None, [], []
-
-        def finish() -> pa.RecordBatch:
-            count, cost = np.concatenate(counts), np.concatenate(costs)
-            place, times = (np.frombuffer(head[name], np.uint32) for name in ("uses", "times"))
-            starts = np.append(0, head["ends"])[:-1].astype(np.int64)
+        rows = (row for batch in batches for row in rows_of(batch))
+        for _, part in groupby(rows, key=itemgetter("block")):
+            head = next(part)
+            answers = [(unpack(r["counts"], np.int64), unpack(r["costs"], np.float32))
+                       for r in part]
+            count, cost = (np.concatenate(values) for values in zip(*answers))
+            place, times = unpack(head["uses"], np.uint32), unpack(head["times"], np.uint32)
+            starts = np.append(0, unpack(head["ends"], np.int64)[:-1])
             sums = [np.add.reduceat(times * values[place], starts) for values in (
                 np.ones(len(count), np.int64), (count > 0).astype(np.int64),
-                np.log10(count + SMOOTHING) - scale, cost)]
-            return pa.RecordBatch.from_arrays(
+                np.log10(count + SMOOTHING) - scale, cost.astype(float))]
+            yield pa.RecordBatch.from_arrays(
                 [pa.array(head["doc_ids"], pa.int64()), *map(pa.array, sums)],
                 ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
-        for batch in batches:
-            heads = np.flatnonzero(batch.column("place").to_numpy() < 0).tolist()
-            bounds = sorted({0, *heads, len(batch)})
-            for start, stop in zip(bounds, bounds[1:]):
-                part = batch.slice(start, stop - start)
-                if start in heads:
-                    if head:
-                        yield finish()
-                    head, counts, costs = part.slice(0, 1).to_pylist()[0], [], []
-                    part = part.slice(1)
-                counts.append(part.column("count").to_numpy())
-                costs.append(part.column("cost").to_numpy())
-        if head:
-            yield finish()
-
-    sums = together.repartition("block").sortWithinPartitions("block", "place").mapInArrow(
+    heads = blocks.where("group = -1").select("block", "group", "doc_ids", "ends", "uses", "times")
+    sums = heads.unionByName(answers, allowMissingColumns=True).repartition(
+        "block").sortWithinPartitions("block", "group").mapInArrow(
         add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double")
     return sums.withColumn("train_tokens", F.lit(tokens).cast("long"))
 
