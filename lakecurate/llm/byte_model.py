@@ -43,7 +43,7 @@ ORDER = 4
 # have about ten bytes and ORDER + 2 levels, so the trie cannot outgrow a fixed size;
 # in real text it has one or two million entries.
 RARE_ENTRY = 5e-7
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 SMOOTHING = 0.1
 # Part of a count that each different byte of a context leaves for bytes not seen there.
 ESCAPE = 0.35
@@ -300,8 +300,8 @@ def score_documents(docs: DataFrame, trained: str, id: str = "doc_id", text: str
     Returns doc_id, n_tokens, n_known, train_tokens, base_score and score. The base is a word
     frequency model with additive smoothing; both scores are log10 probabilities.
     """
-    # As many groups as input splits: each then gets about one split's worth of words.
-    blocks = word_blocks(docs, id, text, trained, max(1, docs.rdd.getNumPartitions()))
+    # In proportion to the input splits, so that groups keep their size as the input grows.
+    blocks = word_blocks(docs, id, text, trained, 4 * max(1, docs.rdd.getNumPartitions()))
     vocabulary = build_vocabulary(blocks)
     tokens, distinct = (n or 0 for n in vocabulary.agg(F.sum("tokens"), F.sum("distinct")).first())
     answers = answer_blocks(vocabulary, learn_trie(vocabulary, tokens))
