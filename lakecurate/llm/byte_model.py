@@ -33,8 +33,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecurate.llm.quality import held_out
-from lakecurate.llm.text import (LOWER, NOT_SPACE, Words, documents, find_words, mix, pack, rows_of,
-                                 text_blocks, unpack, word_hashes)
+from lakecurate.llm.text import (LOWER, NOT_SPACE, Words, documents, find_words, id_and_text, mix,
+                                 pack, rows_of, text_blocks, unpack, word_hashes)
 from lakecurate.session import materialize
 
 # Bytes of a short context; they, the predicted byte and the level fit one 64-bit key.
@@ -214,7 +214,7 @@ def word_blocks(docs: DataFrame, id: str, text: str, trained: str, groups: int)
                     yield row(name, g, None, None, None, None, pack_words(words),
                               pack(known[own]), pack(counts[own]))
 
-    rows = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"), trained)
+    rows = id_and_text(docs, id, text, trained)
     return materialize(rows.mapInArrow(gather, (
         "block string, group long, doc_ids array<long>, ends binary, uses binary, times binary, "
         "words binary, hashes binary, counts binary")), "word-blocks")

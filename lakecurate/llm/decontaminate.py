@@ -28,8 +28,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecurate.llm.text import (LETTER_OR_DIGIT, LOWER, Block, documents, find_words, run_hashes,
-                                 text_blocks, word_hashes)
+from lakecurate.llm.text import (LETTER_OR_DIGIT, LOWER, Block, documents, find_words, id_and_text,
+                                 run_hashes, text_blocks, word_hashes)
 from lakecurate.session import materialize
 
 WINDOW_WORDS = 13
@@ -213,7 +213,7 @@ def find_item_passages(docs: DataFrame, automata: list[Broadcast], id: str = "do
                         ["doc_id", "n_words", "spans", "items"])
         return scan
 
-    rows = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
+    rows = id_and_text(docs, id, text)
     found = reduce(DataFrame.unionByName, [rows.mapInArrow(
         scan_with(automaton), "doc_id long, n_words long, "
         "spans array<struct<start: long, stop: long>>, items array<string>")

@@ -26,7 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecurate.llm.text import LOWER, NOT_SPACE, Block, documents, find_words, text_blocks
+from lakecurate.llm.text import (LOWER, NOT_SPACE, Block, documents, find_words, id_and_text,
+                                 text_blocks)
 from lakecurate.operators.components import connected_components
 from lakecurate.session import materialize
 
@@ -80,7 +81,7 @@ def fingerprints(docs: DataFrame, id: str = "doc_id", text: str = "text",
                      pa.array(simhash(block, shingle_words).view(np.int64))],
                     ["doc_id", "fingerprint"])
 
-    rows = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
+    rows = id_and_text(docs, id, text)
     return rows.mapInArrow(compute, "doc_id long, fingerprint long")
 
 

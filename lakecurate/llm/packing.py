@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakecurate.llm.text import documents, read_tokenizer, text_blocks, token_ids
+from lakecurate.llm.text import (documents, id_and_text, read_tokenizer, text_blocks, token_ids)
 from lakecurate.llm.token_store import close_documents
 from lakecurate.session import materialize
 
@@ -193,7 +193,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int,
                                             sizes[which]))],
                     ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
 
-    rows = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
+    rows = id_and_text(docs, id, text)
     return materialize(rows.mapInArrow(cut, PIECE_SCHEMA), "pieces")
 
 

@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecurate.llm.text import Block, documents, find_words, run_hashes, text_blocks, word_hashes
+from lakecurate.llm.text import (Block, bound_batches, documents, find_words, id_and_text,
+                                 run_hashes, text_blocks, word_hashes)
 
 # Labelled documents to learn from, about 40 MB of text; more adds little.
 TRAINING_ROWS = 12_000
@@ -166,13 +167,14 @@ def score_texts(docs: DataFrame, weights: np.ndarray, id: str = "doc_id", text:
                 [batch.column(0), pa.array(_scores(batch.column(1), shared.value))],
                 ["doc_id", "score"])
 
-    rows = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
+    rows = id_and_text(docs, id, text)
     return rows.mapInArrow(score, "doc_id long, score double")
 
 
 def keep_accepted(docs: DataFrame, weights: np.ndarray, text: str = "text",
                   threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` that score at least ``threshold``."""
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(weights)
     place = docs.columns.index(text)
 

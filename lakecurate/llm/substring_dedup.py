@@ -28,8 +28,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecurate.llm.text import (NOT_SPACE, documents, find_words, pack, ranges, rows_of,
-                                 run_hashes, span_hashes, text_blocks, unpack, word_hashes)
+from lakecurate.llm.text import (NOT_SPACE, documents, find_words, id_and_text, pack, ranges,
+                                 rows_of, run_hashes, span_hashes, text_blocks, unpack, word_hashes)
 from lakecurate.session import materialize
 
 PASSAGE_WORDS = 20
@@ -91,7 +91,7 @@ def text_rows(docs: DataFrame, id: str, text: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([v]) for v in row],
                                                  ["block", "doc_ids", "ends", "texts"])
 
-    rows = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
+    rows = id_and_text(docs, id, text)
     return materialize(rows.mapInArrow(
         gather, "block string, doc_ids binary, ends binary, texts binary"), "text-blocks")
 

@@ -15,10 +15,13 @@ from itertools import chain, count, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Bytes of text handled at once; a longer text forms a block of its own.
 BLOCK_BYTES = 4 << 20
+# Bytes of text that Spark hands over at once.
+BATCH_BYTES = 16 << 20
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
@@ -66,6 +69,8 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Bl
         yield Block(slice(start, stop), data[offsets[start]:offsets[stop]],
                     offsets[start:stop + 1] - offsets[start])
         start = stop
+    # Workers live on between tasks; give back what this batch needed.
+    pa.default_memory_pool().release_unused()
 
 
 def find_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> Words:
@@ -260,6 +265,17 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
-def documents(spark: SparkSession, tables: str):
+def bound_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of bounded size, however long the texts are."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
+def id_and_text(docs: DataFrame, id: str, text: str, *others: str) -> DataFrame:
+    """The columns that a pass over texts needs: id, text and ``others``."""
+    bound_batches(docs.sparkSession)
+    return docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"), *others)
+
+
+def documents(spark: SparkSession, tables: str) -> DataFrame:
     """The stored ``documents`` table."""
     return spark.read.parquet(f"{tables.rstrip('/')}/documents.parquet")

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakecurate.llm.text import documents, read_tokenizer, text_blocks, token_ids
+from lakecurate.llm.text import (documents, id_and_text, read_tokenizer, text_blocks, token_ids)
 from lakecurate.llm.token_store import close_documents
 from lakecurate.session import materialize
 
@@ -62,7 +62,7 @@ def write_token_blocks(docs: DataFrame, tokenizer: str, end_id: int, id: str = "
         if len(held):
             yield cut(block_ids)
 
-    rows = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
+    rows = id_and_text(docs, id, text)
     return materialize(rows.mapInArrow(
         write, "stream string, block long, ids binary, closed array<long>"), "token-blocks")
 
@@ -99,7 +99,7 @@ def count_tokens(blocks: DataFrame, end_id: int) -> DataFrame:
     before = Window.partitionBy("stream").orderBy("block").rowsBetween(
         Window.unboundedPreceding, -1)
     placed = ends.withColumn("offset", F.coalesce(F.sum("n_ids").over(before), F.lit(0)))
-    placed = placed.withColumn("last_end", F.expr("offset + ends[size(ends) - 1]"))
+    placed = placed.withColumn("last_end", F.expr("offset + get(ends, size(ends) - 1)"))
     placed = placed.withColumn("open_since", F.coalesce(
         F.last("last_end", ignorenulls=True).over(before), F.lit(0)))
     return placed.select("stream", F.inline(F.expr("""

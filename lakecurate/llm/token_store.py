@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakecurate.llm.text import documents, read_tokenizer, text_blocks, token_ids
+from lakecurate.llm.text import (documents, id_and_text, read_tokenizer, text_blocks, token_ids)
 from lakecurate.session import materialize
 
 SHARD_SCHEMA = ("doc_ids array<long>, ends array<long>, n_ids long, planes array<binary>, "
@@ -172,7 +172,7 @@ def write_token_store(docs: DataFrame, tokenizer: str, end_id: int, id: str = "d
         if names:
             yield _shard(names, sizes, ids)
 
-    ordered = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
+    ordered = id_and_text(docs, id, text)
     ordered = ordered.repartitionByRange("id").sortWithinPartitions("id")
     return materialize(ordered.mapInArrow(build, SHARD_SCHEMA), "token-store")
 
