@@ -176,8 +176,9 @@ def _pieces(block: Block) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
-# Pieces whose ids a worker remembers; the ones met first are mostly the frequent ones.
-REMEMBERED_PIECES = 800_000
+# Pieces whose ids a worker remembers; the ones met first are mostly the frequent ones. With more
+# than 699,050 entries, the dictionary would double its table.
+REMEMBERED_PIECES = 690_000
 
 
 class PieceEncoder:
