@@ -1,11 +1,8 @@
 """Connected groups of meters linked through shared service points or accounts.
 
 Meters are never paired with each other directly (a busy account would produce a quadratic
-number of pairs). Instead meters and their hubs (service points, accounts) form a bipartite
-graph, and the smallest meter id spreads over it by repeated min-aggregation: each round, every
-hub takes the smallest label of its meters, and every meter the smallest label of its hubs. Both
-steps are map-side-combined aggregations, and each round's labels are checkpointed to the shared
-checkpoint folder so the lineage stays short and a lost executor only repeats one round.
+number of pairs). Every meter is linked to the smallest meter of each of its hubs (service points
+and accounts), and the links' connected components are the groups.
 """
 
 from __future__ import annotations
@@ -14,9 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakecurate.functions.parsing import account_key
-from lakecurate.session import checkpoint_root
-
-MAX_ROUNDS = 200
+from lakecurate.operators.components import connected_components
+from lakecurate.session import materialize
 
 
 def meter_hub_links(feed: DataFrame) -> DataFrame:
@@ -30,29 +26,16 @@ def meter_hub_links(feed: DataFrame) -> DataFrame:
     return by_point.unionByName(by_account).distinct()
 
 
-def meter_groups(feed: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def meter_groups(feed: DataFrame) -> DataFrame:
     """Per meter: group_id (smallest meter id of its connected group) and group_size."""
-    spark = feed.sparkSession
-    checkpoint_root(spark)
-    links = meter_hub_links(feed).checkpoint()
+    links = materialize(meter_hub_links(feed), "meter-hubs")
+    smallest = materialize(links.groupBy("hub").agg(F.min("meter_id").alias("first_meter")),
+                           "hub-meters")
+    groups = connected_components(links.join(smallest, "hub"), "meter_id", "first_meter")
     meters = feed.where((F.col("record_type") == "D") & F.col("meter_id").isNotNull()) \
         .select("meter_id").distinct()
-    labels = meters.select("meter_id", F.col("meter_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        hub_label = links.join(labels, "meter_id").groupBy("hub").agg(
-            F.min("label").alias("hub_label"))
-        offered = links.join(hub_label, "hub").groupBy("meter_id").agg(
-            F.min("hub_label").alias("offered"))
-        updated = (labels.join(offered, "meter_id", "left")
-                   .select("meter_id", F.least("label", F.coalesce("offered", "label"))
-                           .alias("label"), (F.col("offered") < F.col("label")).alias("__moved"))
-                   .checkpoint())
-        moved = updated.where(F.col("__moved")).limit(1).count()
-        labels = updated.select("meter_id", "label")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"meter groups did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select("meter_id", F.col("label").alias("group_id"),
-                                              "group_size")
+    labels = meters.join(groups, F.col("meter_id") == F.col("node"), "left").select(
+        "meter_id", F.coalesce("component", "meter_id").alias("group_id"))
+    sizes = materialize(labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size")),
+                        "meter-group-sizes")
+    return labels.join(sizes, "group_id").select("meter_id", "group_id", "group_size")

@@ -36,8 +36,7 @@ def cluster_load_shapes(profile: DataFrame, k: int = 4, seed: int = 7) -> DataFr
     # each pass reads the small vector table instead of recomputing the profile.
     checkpoint_root(profile.sparkSession)
     vectors = features.transform(shapes).checkpoint()
-    n_meters = vectors.count()
-    model = KMeans(k=max(1, min(k, n_meters)), seed=seed, featuresCol="features",
+    model = KMeans(k=k, seed=seed, featuresCol="features",
                    predictionCol="load_cluster").fit(vectors)
     clustered = model.transform(vectors)
     share_cols = [F.struct(F.col(f"h{h:02d}").alias("share"), F.lit(h).alias("hour"))
@@ -47,10 +46,18 @@ def cluster_load_shapes(profile: DataFrame, k: int = 4, seed: int = 7) -> DataFr
                             peak.cast("int").alias("peak_hour"), "daily_energy")
 
 
+# A cluster without a window for longer than this has ended.
+RUNNING_SECONDS = 1800
+
+
 def memory_forecast(averages: DataFrame, fit_windows: int = 12, horizon: int = 3,
                     period_seconds: int = ALARM_PERIOD_SECONDS, low: float = ALARM_LOW,
-                    high: float = ALARM_HIGH) -> DataFrame:
-    """Forecast each cluster's mean free memory for the next ``horizon`` windows.
+                    high: float = ALARM_HIGH, running_seconds: int = RUNNING_SECONDS
+                    ) -> DataFrame:
+    """Forecast each running cluster's mean free memory for the next ``horizon`` windows.
+
+    A cluster counts as running when its last window began at most ``running_seconds`` before the
+    newest window of all clusters.
 
     A least-squares line is fitted to the cluster's last ``fit_windows`` window averages (time in
     window steps) and extended; forecasts are clipped to 0..100 percent and flagged LOW or HIGH
@@ -68,6 +75,8 @@ def memory_forecast(averages: DataFrame, fit_windows: int = 12, horizon: int = 3
         F.regr_slope("avg_value", "__x").alias("slope"),
         F.regr_intercept("avg_value", "__x").alias("intercept"),
         F.avg("avg_value").alias("__mean"))
+    newest = rows.agg(F.max("window_start")).first()[0]
+    fit = fit.where(F.unix_seconds("last_window") >= F.unix_seconds(F.lit(newest)) - running_seconds)
     steps = fit.withColumn("steps_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     raw = F.when(F.col("slope").isNull(), F.col("__mean")).otherwise(
         F.col("intercept") + F.col("slope") * (F.col("__last_x") + F.col("steps_ahead")))

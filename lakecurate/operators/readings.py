@@ -102,8 +102,7 @@ def interval_completeness(latest: DataFrame) -> DataFrame:
         (F.unix_micros(ts) % F.lit(1_000_000) == 0)
     per_day = (rows.withColumn("reading_day", F.to_date(ts))
                .groupBy("meter_id", "reading_day")
-               .agg(F.count_distinct(F.when(on_grid, ts)).alias("present"),
-                    F.count_distinct(F.when(~on_grid, ts)).alias("off_grid")))
+               .agg(F.count_if(on_grid).alias("present"), F.count_if(~on_grid).alias("off_grid")))
     return per_day.select("meter_id", "reading_day", "present",
                           (F.col("present") / F.lit(float(INTERVALS_PER_DAY))).alias("completeness"),
                           "off_grid")
@@ -240,9 +239,11 @@ def usage_trend(daily: DataFrame, origin: dt.date = TREND_ORIGIN) -> DataFrame:
 def pivot_channels(curated: DataFrame, labels: list[str]) -> DataFrame:
     """One row per meter, service point, day and timestamp with summed values per channel.
 
-    The labels are given, so no extra job discovers them; a cell with no non-NULL value is NULL.
+    Conditional sums make this one aggregation; a cell with no non-NULL value is NULL, and rows
+    without a listed label still give their row.
     """
     rows = curated.where(F.col("reading_timestamp").isNotNull())
     keys = ["meter_id", "service_point_id", "reading_date", "reading_timestamp"]
-    return (rows.groupBy(*keys).pivot("reading_type_desc", labels).agg(F.sum("reading_value"))
-            .select(*keys, *[F.col(f"`{lab}`").alias(lab) for lab in labels]))
+    return rows.groupBy(*keys).agg(*[
+        F.sum(F.when(F.col("reading_type_desc") == label, F.col("reading_value"))).alias(label)
+        for label in labels])

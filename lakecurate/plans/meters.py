@@ -20,6 +20,7 @@ from lakecurate.plans.common import channel_codes, meter_feed, quality_codes
 from lakecurate.schemas import CURATED_COLUMNS, FEED_COLUMNS, LOADER_COLUMNS
 from lakecurate.sources.catalog import read_catalog_table, register_external_table
 from lakecurate.sources.tables import table_path
+from lakecurate.session import materialize
 
 
 def _lines(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
@@ -102,8 +103,8 @@ def scan_catalog_meter_feed(spark: SparkSession, tables: str, database: str = "l
 
 
 def validate_feed_trailers(spark: SparkSession, tables: str) -> DataFrame:
-    """Per landed file: counted detail lines against the trailer's declared count."""
-    return ops.validate_feed_trailers(meter_feed(spark, tables))
+    """Write a report per landed file: counted detail lines against the trailer's count."""
+    return materialize(ops.validate_feed_trailers(meter_feed(spark, tables)), "trailer-report")
 
 
 def channel_code_profile(spark: SparkSession, tables: str) -> DataFrame:
@@ -141,12 +142,17 @@ def all_channel_rows(spark: SparkSession, tables: str,
 
 
 def quarantine_meter_readings(spark: SparkSession, tables: str) -> DataFrame:
-    """Distinct curated lines whose time or value cannot be read, with the reason."""
+    """Write clean curated lines and those whose time or value cannot be read to their own tables.
+
+    Returns the quarantined lines with the reason.
+    """
     checked = ops.quarantine_reasons(
         curated_lines(spark, tables, distinct=True, keep_value_text=True))
-    return checked.where(F.col("reason").isNotNull()).select(
+    materialize(checked.where(F.col("reason").isNull()).drop("reason", "reading_value_text"),
+                "clean-readings")
+    return materialize(checked.where(F.col("reason").isNotNull()).select(
         "feed_file", "line_no", "meter_id", "reading_time",
-        F.col("reading_value_text").alias("reading_value"), "reason")
+        F.col("reading_value_text").alias("reading_value"), "reason"), "quarantined-readings")
 
 
 def pivot_meter_channels(spark: SparkSession, tables: str) -> DataFrame:

@@ -12,17 +12,3 @@ def table_path(base: str, name: str) -> str:
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<base>/<name>.parquet``."""
     return spark.read.parquet(table_path(base, name))
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores over all of them.
-
-    A table stored as one large row group is read by a single task, so every parse and decode
-    after it would run on one core. Large inputs already have many splits and are returned
-    unchanged; no shuffle is added for them. Filters and column pruning still reach the scan,
-    because Catalyst pushes them below the round-robin repartition.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -136,8 +136,12 @@ def test_load_clusters_cover_every_profiled_meter(spark, small):
         .count() == 0
 
 
-def test_memory_forecast_covers_every_cluster_window(spark, small):
+def test_memory_forecast_covers_running_clusters_only(spark, small):
     forecast = clusters.memory_pressure_forecast(spark, small, horizon=3)
     averaged = clusters.memory_window_averages(spark, small).where("avg_value IS NOT NULL")
-    assert forecast.count() == 3 * averaged.select("cluster_id").distinct().count()
+    last = dict(averaged.groupBy("cluster_id").agg({"window_start": "max"}).collect())
+    newest = max(last.values())
+    running = {c for c, seen in last.items() if (newest - seen).total_seconds() <= 1800}
+    assert running and len(running) < len(last)
+    assert sorted(r["cluster_id"] for r in forecast.collect()) == sorted([*running] * 3)
     assert forecast.where("forecast_value < 0 OR forecast_value > 100").count() == 0
