@@ -27,11 +27,11 @@ from lakecurate.llm.token_store import close_documents
 from lakecurate.session import materialize
 
 # Tokens per length class; a sequence loses half of this per piece on average.
-CLASS_WIDTH = 8
+CLASS_WIDTH = 16
 # Hash buckets in which pieces of one class are ranked.
 RANK_BUCKETS = 1024
 # The linear program stops when it is this close to its lower bound.
-GAP = 1e-3
+GAP = 3e-3
 
 PIECE_SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
 
@@ -62,6 +62,20 @@ def times(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.einsum("ij,j...->i...", a, b)
 
 
+def invert(matrix: np.ndarray) -> np.ndarray:
+    """Matrix inverse by elimination, in this thread for the same reason."""
+    size = len(matrix)
+    both = np.hstack([matrix, np.eye(size)])
+    for i in range(size):
+        pivot = i + int(np.abs(both[i:, i]).argmax())
+        both[[i, pivot]] = both[[pivot, i]]
+        both[i] /= both[i, i]
+        factor = both[:, i].copy()
+        factor[i] = 0
+        both -= factor[:, None] * both[i]
+    return both[:, size:]
+
+
 def cutting_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int
                      ) -> tuple[np.ndarray, np.ndarray]:
     """Patterns (one per column) and how often each is used, as fractions, to cut ``demand``.
@@ -72,7 +86,8 @@ def cutting_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int
     demand = demand + np.linspace(1e-7, 1e-6, len(demand))
     patterns = np.diag(capacity // sizes).astype(float)
     inverse, uses = np.diag(1 / np.diag(patterns)), demand / np.diag(patterns)
-    center, bound, step = inverse.sum(axis=0), 0.0, 0
+    # No plan needs fewer sequences than the tokens fill.
+    center, bound, step = inverse.sum(axis=0), sizes @ demand / capacity, 0
     while True:
         duals = inverse.sum(axis=0)
         # Prices near those of the best bound so far keep the search from swinging.
@@ -83,21 +98,21 @@ def cutting_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int
             if duals @ pattern > 1 + 1e-9:
                 break
         else:
-            return patterns, np.maximum(uses, 0)
+            return patterns, np.maximum(times(invert(patterns), demand), 0)
         if uses.sum() <= bound * (1 + GAP):
-            return patterns, np.maximum(uses, 0)
+            return patterns, np.maximum(times(invert(patterns), demand), 0)
         change = times(inverse, pattern)
         ratio = np.where(change > 1e-9, uses / np.maximum(change, 1e-9), np.inf)
         out = int(ratio.argmin())
         patterns[:, out] = pattern
         step += 1
-        if step % 100:
+        if step % 50:
             row = inverse[out] / change[out]
             inverse -= np.outer(change, row)
             inverse[out] = row
         else:
-            # One Newton step removes the rounding errors gathered so far.
-            inverse = 2 * inverse - times(inverse, times(patterns, inverse))
+            # Start afresh now and then, before rounding errors gather.
+            inverse = invert(patterns)
         uses = times(inverse, demand)
 
 
@@ -115,10 +130,10 @@ def plan_sequences(sizes: np.ndarray, demand: np.ndarray, capacity: int
             left += patterns[:, column].round().astype(int)
     plan = [(int(n), {int(sizes[i]): int(patterns[i, k]) for i in np.flatnonzero(patterns[:, k])})
             for k, n in enumerate(whole) if n]
-    while left.any():
+    while (left > 0).any():
         room, pieces = capacity, {}
         for i in reversed(range(len(sizes))):
-            if take := min(int(left[i]), room // int(sizes[i])):
+            if take := min(max(int(left[i]), 0), room // int(sizes[i])):
                 pieces[int(sizes[i])] = take
                 left[i] -= take
                 room -= take * int(sizes[i])
