@@ -1,18 +1,18 @@
 """Language-model scores by partial matching over bytes.
 
-The model predicts each byte of a word from the bytes before it in that word: from all of them
-first, then from the last ``ORDER`` of them and fewer. Contexts form a trie with counts of the
-bytes that followed. A byte that the longest context has not seen costs an escape, whose chance
-grows with the number of different bytes seen there, and falls back to the next shorter context;
-there, the bytes that the longer one had seen are excluded. Below the empty context all remaining
-bytes are equally likely.
-
-Because contexts begin with the word, a word costs the same everywhere. So every distinct word is
-counted and scored once, in the vocabulary, and documents add up the costs of their words.
-Documents are kept in blocks with a word list each. The lists are split into groups by the words'
-first bytes; a group counts its words over all blocks, scores them, and answers every block. No
-task sees the whole vocabulary. The trie is counted over all training documents; the entries that
-make up less than ``RARE_ENTRY`` of the training words are left out of it, which bounds its size.
+The model predicts each byte of a document from the bytes before it: from the last ``CONTEXT`` of
+them first, then from fewer. Contexts run across words, so the order of the words matters. They
+form a trie with counts of the bytes that followed. A byte that the longest context has not seen
+costs an escape, whose chance grows with the number of different bytes seen there, and falls back
+to the next shorter context; there, the bytes that the longer one had seen are excluded. Below the
+empty context all remaining bytes are equally likely.
+
+A byte and its longest context are one 64-bit string, which costs the same wherever it stands.
+Documents are kept in blocks. Each block sends its distinct strings and their training counts to
+groups that share the last ``SHARED`` bytes of the context. A group holds that part of the trie,
+with every string counted, and answers every block with the costs. No task sees the whole trie;
+only strings of ``SHARED`` bytes, whose number does not grow with the corpus beyond what so few
+bytes can spell, are known to all groups. Words are counted the same way, for the base score.
 
 Words are runs of bytes other than space and tab to carriage return, after lower-casing A-Z. One
 end follows the last word. NULL and empty texts consist of the end alone. A NULL id counts as
@@ -22,7 +22,7 @@ trained on. Rows that share an id are scored one by one. An empty table gives an
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -33,264 +33,247 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecurate.llm.quality import held_out
-from lakecurate.llm.text import (LOWER, NOT_SPACE, Words, documents, find_words, id_and_text, mix,
-                                 pack, rows_of, text_blocks, unpack, word_hashes)
+from lakecurate.llm.text import (LOWER, NOT_SPACE, Block, documents, find_words, id_and_text, mix,
+                                 pack, ranges, rows_of, text_blocks, unpack, word_hashes)
 from lakecurate.session import materialize
 
-# Bytes of a short context; they, the predicted byte and the level fit one 64-bit key.
-ORDER = 4
-# Entries seen less often than this share of the training words are left out of the trie. Words
-# have about ten bytes and ORDER + 2 levels, so the trie cannot outgrow a fixed size;
-# in real text it has one or two million entries.
-RARE_ENTRY = 5e-7
+# Bytes of the longest context; with the predicted byte they fill a 64-bit string.
+CONTEXT = 7
+# Bytes of the strings that all groups know.
+SHARED = 3
 BLOCK_BYTES = 8 << 20
+# Strings that a group merges at once.
+MERGED_STRINGS = 4 << 20
 SMOOTHING = 0.1
 # Part of a count that each different byte of a context leaves for bytes not seen there.
 ESCAPE = 0.35
-END = b"\n"
 
 
 @dataclass
-class Trie:
-    """Entries (a context and a next byte) and contexts, each by ascending key.
+class Level:
+    """Strings of one length, ascending: a context, its nearest byte first, and the byte after it.
 
-    An entry's key holds the level in its top byte, the context's last bytes below and the next
-    byte at the end; without that last byte it is the context's key. Above level ``ORDER``, the
-    whole word so far stands as a hash. ``left`` and ``fresh`` describe the next shorter context
-    without the bytes that this one has seen: their total count and how many different ones.
+    ``totals`` and ``kinds`` tell how many bytes, and how many different ones, followed the
+    string's context in training. ``costs`` are log10 probabilities of the last byte in that
+    context, ``escaped`` those that remain after an escape from it.
     """
 
-    entries: np.ndarray
+    strings: np.ndarray
     counts: np.ndarray
-    contexts: np.ndarray
     totals: np.ndarray
     kinds: np.ndarray
-    left: np.ndarray
-    fresh: np.ndarray
+    costs: np.ndarray
+    escaped: np.ndarray
 
 
-@dataclass
-class Spelling:
-    """Every byte of some words, each with what stands before it in its word.
+def shorten(strings: np.ndarray, n: int) -> np.ndarray:
+    """The strings without the ``n`` farthest bytes of their contexts."""
+    return strings >> np.uint64(8 * n + 8) << np.uint64(8) | strings & np.uint64(0xFF)
 
-    ``codes`` has the last eight bytes up to each place as a number, ``depth`` how many bytes
-    stand before it and ``prefix`` their hash; the places of word ``i`` begin at ``first[i]``.
-    """
 
-    codes: np.ndarray
-    depth: np.ndarray
-    prefix: np.ndarray
-    first: np.ndarray
+def sum_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys, ascending, and the sums of their counts."""
+    known, which = np.unique(keys, return_inverse=True)
+    return known, np.bincount(which, counts, len(known)).astype(np.int64)
+
+
+def score_level(strings: np.ndarray, counts: np.ndarray, shorter: Level | None) -> Level:
+    """Costs of strings, given those of the strings with contexts one byte shorter."""
+    contexts = strings >> np.uint64(8)
+    first = np.flatnonzero(np.append(True, contexts[1:] != contexts[:-1]))
+    sizes = np.diff(np.append(first, len(strings)))
+
+    def by_context(values: np.ndarray) -> np.ndarray:
+        return np.repeat(np.add.reduceat(values, first), sizes)
 
-    def entries(self, level: int, places: np.ndarray) -> np.ndarray:
-        """Entry keys of the given places in contexts of one level."""
-        if level > ORDER:
-            low = self.prefix[places] << np.uint64(8) | self.codes[places] & np.uint64(0xFF)
+    seen = counts > 0
+    totals, kinds = by_context(counts), by_context(seen.astype(np.int64))
+    # Places where a logarithm has no value are those that the conditions leave out.
+    with np.errstate(divide="ignore", invalid="ignore"):
+        if shorter is None:
+            unseen, escaped = -np.log10(256), -np.log10(256 - kinds)
         else:
-            low = self.codes[places] & np.uint64((1 << 8 * (level + 1)) - 1)
-        return low | np.uint64(level << 56)
-
-
-def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The place of each wanted key in sorted ``keys``, or -1."""
-    if not len(keys):
-        return np.full(len(wanted), -1)
-    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[place] == wanted, place, -1)
-
-
-def build_trie(entries: np.ndarray, shorter: np.ndarray, counts: np.ndarray) -> Trie:
-    """Totals, escapes and exclusions from sorted entries and their next shorter entries."""
-    contexts, first, kinds = np.unique(entries >> np.uint64(8), return_index=True,
-                                       return_counts=True)
-    if not len(first):
-        return Trie(entries, counts, contexts, counts, kinds, counts, kinds)
-    totals = np.add.reduceat(counts, first)
-    seen = np.add.reduceat(counts[find(entries, shorter)], first)
-    parent = find(contexts, shorter[first] >> np.uint64(8))
-    return Trie(entries, counts, contexts, totals, kinds, totals[parent] - seen,
-                kinds[parent] - kinds)
-
-
-def spell(words: list[bytes]) -> Spelling:
-    """Spell out words, each with its closing space; the end of a text is one line feed."""
-    data = np.frombuffer(b"".join(
-        b" \n" if word == END else b" " + word + b" " for word in words), np.uint8)
-    sizes = np.fromiter((2 if w == END else len(w) + 2 for w in words), np.int64, len(words))
-    begins = np.cumsum(sizes) - sizes
-    start = np.repeat(begins, sizes)
-    place = np.arange(len(data))
-    codes = data.astype(np.uint64)
-    for back in range(1, ORDER + 1):
-        codes[back:] |= data[:-back].astype(np.uint64) << np.uint64(8 * back)
-    inside = place > start
-    prefix = word_hashes(data, Words(start[inside], place[inside], begins)) >> np.uint64(16)
-    return Spelling(codes[inside], (place - start)[inside], prefix, begins - np.arange(len(words)))
-
-
-def word_costs(words: list[bytes], trie: Trie) -> np.ndarray:
-    """The log10 probability of each word with its closing space."""
-    spelling = spell(words)
-    cost = np.zeros(len(spelling.codes))
-    longer = np.full(len(cost), -1)
-    waiting = np.arange(len(cost))
-    for level in range(ORDER + 1, -1, -1):
-        here = waiting[spelling.depth[waiting] >= level]
-        entries = spelling.entries(level, here)
-        context = find(trie.contexts, entries >> np.uint64(8))
-        here, entries, context = (a[context >= 0] for a in (here, entries, context))
-        entry, above = find(trie.entries, entries), longer[here]
-        total = np.where(above < 0, trie.totals[context], trie.left[above])
-        kinds = np.where(above < 0, trie.kinds[context], trie.fresh[above])
-        known = entry >= 0
-        cost[here[known]] += np.log10((trie.counts[entry[known]] - ESCAPE) / total[known])
-        escapes = ~known & (kinds > 0)
-        cost[here[escapes]] += np.log10(ESCAPE * kinds[escapes] / total[escapes])
-        longer[here] = context
-        waiting = np.setdiff1d(waiting, here[known], assume_unique=True)
-    cost[waiting] -= np.log10(256 - (trie.kinds[0] if len(trie.kinds) else 0))
-    return np.add.reduceat(cost, spelling.first) if len(words) else cost
-
-
-def pack_words(words: list[bytes]) -> bytes:
-    return pack(np.frombuffer(b" ".join(words), np.uint8))
-
-
-def unpack_words(data: bytes) -> list[bytes]:
-    return unpack(data, np.uint8).tobytes().split(b" ")
-
-
-def first_bytes(data: np.ndarray, words: Words) -> np.ndarray:
-    """A hash of the first bytes of each word, as many as a short context holds."""
-    code = np.zeros(len(words.starts), np.uint64)
-    for i in range(ORDER):
-        code = code << np.uint64(8) | data[np.minimum(words.starts + i, words.ends - 1)]
-    return mix(code)
-
-
-def word_blocks(docs: DataFrame, id: str, text: str, trained: str, groups: int) -> DataFrame:
-    """Blocks of documents and their word lists.
-
-    A row with ``group`` -1 lists who uses which word of the block: ``uses`` has the places of
-    each document's distinct words, ``times`` how often each occurs, and the uses of document
-    ``i`` end at ``ends[i]``. The other rows hold the block's words of one group, in that order,
-    with their hashes and training counts.
+            parent = np.searchsorted(shorter.strings, shorten(strings, 1))
+            count, unseen = shorter.counts[parent], shorter.costs[parent]
+            left = shorter.totals[parent] - by_context(np.where(seen, count, 0))
+            fresh = shorter.kinds[parent] - kinds
+            escaped = np.where(count > 0, np.log10((count - ESCAPE) / left), shorter.escaped[parent]
+                               + np.where(fresh > 0, np.log10(ESCAPE * fresh / left), 0))
+        costs = np.where(seen, np.log10((counts - ESCAPE) / totals),
+                         np.log10(ESCAPE * kinds / totals) + escaped)
+    return Level(strings, counts, totals, kinds, np.where(totals > 0, costs, unseen), escaped)
+
+
+def score_strings(strings: np.ndarray, counts: np.ndarray, size: int, shared: Level | None = None
+                  ) -> Level:
+    """Costs of strings of ``size`` bytes; ``shared`` has those of ``SHARED`` bytes, if known."""
+    if size == SHARED and shared is not None:
+        return shared
+    shorter = score_strings(*sum_up(shorten(strings, 1), counts), size - 1,
+                            shared) if size > 1 else None
+    return score_level(strings, counts, shorter)
+
+
+def spell(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes that the model reads, and where each text begins and the last one ends.
+
+    A text is a run-up of ``CONTEXT`` bytes, its words with a space after each, and a line feed.
     """
-    schema = {"block": pa.string(), "group": pa.int64(), "doc_ids": pa.list_(pa.int64()),
-              "ends": pa.binary(), "uses": pa.binary(), "times": pa.binary(),
-              "words": pa.binary(), "hashes": pa.binary(), "counts": pa.binary()}
+    data = LOWER[block.data]
+    words = find_words(data, block.offsets, NOT_SPACE)
+    sizes, texts = words.ends - words.starts, np.arange(len(block.offsets))
+    ends = np.append(0, np.cumsum(sizes + 1))
+    begins = ends[words.first] + (CONTEXT + 1) * texts
+    spelled = np.full(begins[-1], ord(" "), np.uint8)
+    spelled[begins[:-1, None] + np.arange(CONTEXT - 1)] = spelled[begins[1:] - 1] = ord("\n")
+    owner = np.repeat(texts[:-1], np.diff(words.first))
+    spelled[ranges(ends[:-1] + (CONTEXT + 1) * owner + CONTEXT, sizes)] = data[NOT_SPACE[data]]
+    return spelled, begins
+
+
+def text_strings(data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every predicted byte with its longest context, and the text it belongs to."""
+    strings = data.astype(np.uint64)
+    for width in (1, 2, 4):
+        before = strings[:-width].copy()
+        strings <<= np.uint64(8 * width)
+        strings[width:] |= before
+    strings[1:] = strings[:-1] & ~np.uint64(0xFF) | data[1:]
+    predicted = np.ones(len(data), bool)
+    predicted[begins[:-1, None] + np.arange(CONTEXT)] = False
+    texts = np.arange(len(begins) - 1, dtype=np.int32)
+    return strings[predicted], np.repeat(texts, np.diff(begins) - CONTEXT)
+
+
+def text_words(data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word, 0 for the end of a text, and the text it belongs to."""
+    words, texts = find_words(data, begins, NOT_SPACE), np.arange(len(begins) - 1)
+    return (np.append(word_hashes(data, words), np.zeros(len(texts), np.uint64)),
+            np.append(np.repeat(texts, np.diff(words.first)), texts))
+
+
+def string_groups(strings: np.ndarray, groups: int) -> np.ndarray:
+    return mix(strings >> np.uint64(8 * (CONTEXT + 1 - SHARED))) % np.uint64(groups)
+
+
+def word_groups(words: np.ndarray, groups: int) -> np.ndarray:
+    return words % np.uint64(groups)
+
+
+# What is counted: how to find it in texts, and which group counts it.
+KINDS = {"words": (text_words, word_groups, np.int64),
+         "strings": (text_strings, string_groups, np.float32)}
+
+
+def tally(keys: np.ndarray, trained: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys, ascending, and how often each occurs in training."""
+    seen, times = np.unique(keys[trained], return_counts=True)
+    others, _ = np.unique(keys[~trained], return_counts=True)
+    return sum_up(np.append(seen, others), np.append(times, np.zeros(len(others), np.int64)))
+
+
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Pack ascending keys by their distances."""
+    return pack(np.diff(keys, prepend=np.uint64(0)))
 
-    def row(*values) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array([v], t) for v, t in zip(values, schema.values())], list(schema))
+
+def unpack_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(unpack(data, np.uint64), dtype=np.uint64)
+
+
+def pack_values(values: np.ndarray) -> bytes:
+    """Pack values of which many are equal: the different ones, and which one stands where."""
+    known, which = np.unique(values, return_inverse=True)
+    places = pack(which.astype(np.uint32))
+    return len(places).to_bytes(8, "little") + places + pack(known)
+
+
+def unpack_values(data: bytes, kind: type) -> np.ndarray:
+    size = 8 + int.from_bytes(data[:8], "little")
+    return unpack(data[size:], kind)[unpack(data[8:size], np.uint32)]
+
+
+def record(**values) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([v]) for v in values.values()], list(values))
+
+
+def spelled_blocks(docs: DataFrame, id: str, text: str, trained: str) -> DataFrame:
+    """Blocks of documents as the model reads them, with the counts of their short strings."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(1), BLOCK_BYTES):
-                data, texts = LOWER[block.data], len(block.offsets) - 1
-                spans, name = find_words(data, block.offsets, NOT_SPACE), uuid.uuid4().hex
-                # Every text's end is one more word, with a hash of its own.
-                owner = np.concatenate([np.repeat(np.arange(texts), np.diff(spans.first)),
-                                        np.arange(texts)])
-                hashes = np.concatenate([word_hashes(data, spans), np.zeros(texts, np.uint64)])
-                known, example, which = np.unique(hashes, return_index=True, return_inverse=True)
-                part = np.append(first_bytes(data, spans), np.zeros(1, np.uint64))[
-                    np.minimum(example, len(spans.starts))] % np.uint64(groups)
-                order = np.argsort(part, kind="stable")
-                which = np.argsort(order)[which]
+                data, begins = spell(block)
                 learn = batch.column(2)[block.rows].to_numpy(zero_copy_only=False).astype(bool)
-                counts = np.bincount(which[learn[owner]], minlength=len(known)).astype(np.uint32)
-                uses, times = np.unique(owner * len(known) + which, return_counts=True)
-                ends = np.searchsorted(uses, np.arange(1, texts + 1) * len(known))
-                yield row(name, -1, batch.column(0)[block.rows].to_pylist(), pack(ends),
-                          pack((uses % len(known)).astype(np.uint32)),
-                          pack(times.astype(np.uint32)), None, None, None)
-                known, example = known[order], example[order]
-                cuts = np.searchsorted(part[order], np.arange(groups + 1))
-                for g in np.flatnonzero(np.diff(cuts)).tolist():
-                    own = slice(cuts[g], cuts[g + 1])
-                    words = [data[spans.starts[e]:spans.ends[e]].tobytes()
-                             if e < len(spans.starts) else END for e in example[own].tolist()]
-                    yield row(name, g, None, None, None, None, pack_words(words),
-                              pack(known[own]), pack(counts[own]))
-
-    rows = id_and_text(docs, id, text, trained)
-    return materialize(rows.mapInArrow(gather, (
-        "block string, group long, doc_ids array<long>, ends binary, uses binary, times binary, "
-        "words binary, hashes binary, counts binary")), "word-blocks")
-def build_vocabulary(blocks: DataFrame) -> DataFrame:
-    """One row per group: its distinct words, their counts, and where each block's words are."""
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in rows_of(batch))
-        for group, part in groupby(rows, key=itemgetter("group")):
-            part = [(row["block"], unpack_words(row["words"]), unpack(row["hashes"], np.uint64),
-                     unpack(row["counts"], np.uint32)) for row in part]
-            words = [word for _, own, _, _ in part for word in own]
-            known, example, which = np.unique(np.concatenate([hashes for _, _, hashes, _ in part]),
-                                              return_index=True, return_inverse=True)
-            counts = np.bincount(which, np.concatenate([own for *_, own in part]), len(known))
-            cuts = np.cumsum([len(own) for _, own, _, _ in part])[:-1]
-            places = [pack(own.astype(np.uint32)) for own in np.split(which, cuts)]
-            values = [group, pack_words([words[i] for i in example.tolist()]),
-                      pack(counts.astype(np.int64)), int(counts.sum()), np.count_nonzero(counts),
-                      [block for block, *_ in part], places]
-            yield pa.RecordBatch.from_arrays([pa.array([v]) for v in values], [
-                "group", "words", "counts", "tokens", "distinct", "blocks", "places"])
-
-    lists = blocks.where("group >= 0").select("block", "group", "words", "hashes", "counts")
-    return materialize(lists.repartition("group").sortWithinPartitions("group").mapInArrow(
-        merge, "group long, words binary, counts binary, tokens long, distinct long, "
-               "blocks array<string>, places array<binary>"), "vocabulary")
-
-
-def learn_trie(vocabulary: DataFrame, tokens: int) -> Trie:
-    """Count the contexts of all training words and keep the entries that are not rare."""
-    least = max(1, int(tokens * RARE_ENTRY))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in rows_of(batch)):
-            times, words = unpack(row["counts"], np.int64), unpack_words(row["words"])
-            spelling = spell([words[i] for i in np.flatnonzero(times).tolist()])
-            sizes = np.diff(np.append(spelling.first, len(spelling.codes)))
-            weights = np.repeat(times[times > 0], sizes)
-            for level in range(ORDER + 2):
-                deep = np.flatnonzero(spelling.depth >= level)
-                keys, example, place = np.unique(spelling.entries(level, deep), return_index=True,
-                                                 return_inverse=True)
-                sums = np.bincount(place, weights[deep], len(keys)).astype(np.int64)
-                # Words with the same long beginning are all in this group: their count is final.
-                kept = sums >= (least if level > ORDER else 1)
-                shorter = spelling.entries(max(level - 1, 0), deep[example[kept]])
+                strings, owner = text_strings(data, begins)
+                short, counts = tally(shorten(strings, CONTEXT + 1 - SHARED), learn[owner])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[kept].view(np.int64)), pa.array(shorter.view(np.int64)),
-                     pa.array(sums[kept])], ["entry", "shorter", "count"])
-
-    entries = vocabulary.select("words", "counts").mapInArrow(
-        count, "entry long, shorter long, count long").groupBy("entry").agg(
-        F.min("shorter").alias("shorter"), F.sum("count").alias("count"))
-    kept = entries.where(F.col("count") >= least).toArrow()
-    keys, shorter = (kept.column(c).to_numpy().view(np.uint64) for c in ("entry", "shorter"))
-    order = np.argsort(keys)
-    return build_trie(keys[order], shorter[order], kept.column("count").to_numpy()[order])
-
-
-def answer_blocks(vocabulary: DataFrame, trie: Trie) -> DataFrame:
-    """(block, group, counts, costs): what a block needs to know about its words of a group."""
-    shared = vocabulary.sparkSession.sparkContext.broadcast(trie)
+                    [pa.array([v], t) for v, t in (
+                        (uuid.uuid4().hex, pa.string()),
+                        (batch.column(0)[block.rows].to_pylist(), pa.list_(pa.int64())),
+                        (pack(learn), pa.binary()), (pack(begins), pa.binary()),
+                        (pack(data), pa.binary()), (short.view(np.int64), pa.list_(pa.int64())),
+                        (counts, pa.list_(pa.int64())))],
+                    ["block", "doc_ids", "learn", "begins", "data", "short", "counts"])
+
+    return materialize(id_and_text(docs, id, text, trained).mapInArrow(gather, (
+        "block string, doc_ids array<long>, learn binary, begins binary, data binary, "
+        "short array<long>, counts array<long>")), "spelled-blocks")
+
+
+def shared_level(blocks: DataFrame) -> Level:
+    """Costs of all strings of ``SHARED`` bytes."""
+    found = blocks.select(F.explode(F.arrays_zip("short", "counts")).alias("s")).groupBy(
+        F.col("s.short").alias("string")).agg(F.sum("s.counts").alias("count")).sort(
+        "string").toArrow()
+    strings, counts = (found.column(c).to_numpy() for c in ("string", "count"))
+    return score_strings(strings.astype(np.uint64), counts, SHARED) if len(strings) else None
+
+
+def ask_groups(blocks: DataFrame, kind: str, groups: int,
+               answer: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """(block, kind, group, values, tokens, distinct): what groups answer to each block.
+
+    A group counts its keys over all blocks; ``answer`` turns keys and counts into values. They
+    come in the order of the block's keys. ``tokens`` and ``distinct`` describe the whole group.
+    """
+    find, group_of, value_type = KINDS[kind]
 
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in rows_of(batch)):
-            counts = unpack(row["counts"], np.int64)
-            costs = word_costs(unpack_words(row["words"]), shared.value).astype(np.float32)
-            for block, places in zip(row["blocks"], row["places"]):
-                places = unpack(places, np.uint32)
-                values = block, row["group"], pack(counts[places]), pack(costs[places])
-                yield pa.RecordBatch.from_arrays([pa.array([v]) for v in values],
-                                                 ["block", "group", "counts", "costs"])
-
-    return vocabulary.select("group", "words", "counts", "blocks", "places").mapInArrow(
-        answer, "block string, group long, counts binary, costs binary")
+            keys, owner = find(unpack(row["data"], np.uint8), unpack(row["begins"], np.int64))
+            keys, counts = tally(keys, unpack(row["learn"], bool)[owner])
+            group = group_of(keys, groups)
+            order = np.argsort(group, kind="stable")
+            cuts = np.searchsorted(group[order], np.arange(groups + 1))
+            for g in np.flatnonzero(np.diff(cuts)).tolist():
+                own = order[cuts[g]:cuts[g + 1]]
+                yield record(block=row["block"], group=g, keys=pack_keys(keys[own]),
+                             counts=pack(counts[own]))
+
+    def reply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in rows_of(batch))
+        for group, part in groupby(rows, key=itemgetter("group")):
+            # The lists stay packed, since all blocks together may send many.
+            lists, waiting, size = [], [], 0
+            for row in part:
+                lists.append((row["block"], row["keys"]))
+                waiting.append((unpack_keys(row["keys"]), unpack(row["counts"], np.int64)))
+                size += len(waiting[-1][0])
+                if size > MERGED_STRINGS + 2 * len(waiting[0][0]):
+                    waiting = [sum_up(*map(np.concatenate, zip(*waiting)))]
+                    size = len(waiting[0][0])
+            keys, counts = sum_up(*map(np.concatenate, zip(*waiting)))
+            values = answer(keys, counts).astype(value_type)
+            for block, own in lists:
+                yield record(block=block, kind=kind, group=group, tokens=int(counts.sum()),
+                             values=pack_values(values[np.searchsorted(keys, unpack_keys(own))]),
+                             distinct=int(np.count_nonzero(counts)))
+
+    return blocks.select("block", "learn", "begins", "data").mapInArrow(
+        send, "block string, group long, keys binary, counts binary").repartition(
+        "group").sortWithinPartitions("group").mapInArrow(
+        reply, "block string, kind string, group long, tokens long, values binary, distinct long")
 
 
 def score_documents(docs: DataFrame, trained: str, id: str = "doc_id", text: str = "text"
@@ -301,31 +284,45 @@ def score_documents(docs: DataFrame, trained: str, id: str = "doc_id", text: str
     frequency model with additive smoothing; both scores are log10 probabilities.
     """
     # In proportion to the input splits, so that groups keep their size as the input grows.
-    blocks = word_blocks(docs, id, text, trained, 4 * max(1, docs.rdd.getNumPartitions()))
-    vocabulary = build_vocabulary(blocks)
-    tokens, distinct = (n or 0 for n in vocabulary.agg(F.sum("tokens"), F.sum("distinct")).first())
-    answers = answer_blocks(vocabulary, learn_trie(vocabulary, tokens))
+    groups = 4 * max(1, docs.rdd.getNumPartitions())
+    blocks = spelled_blocks(docs, id, text, trained)
+    words = materialize(ask_groups(blocks, "words", groups, lambda _, counts: counts), "words")
+    tokens, distinct = (n or 0 for n in words.groupBy("group").agg(
+        F.max("tokens").alias("tokens"), F.max("distinct").alias("distinct")).agg(
+        F.sum("tokens"), F.sum("distinct")).first())
     scale = float(np.log10(tokens + SMOOTHING * (distinct + 1)))
+    shared = docs.sparkSession.sparkContext.broadcast(shared_level(blocks))
+    strings = ask_groups(blocks, "strings", groups, lambda strings, counts: score_strings(
+        strings, counts, CONTEXT + 1, shared.value).costs)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in rows_of(batch))
         for _, part in groupby(rows, key=itemgetter("block")):
             head = next(part)
-            answers = [(unpack(r["counts"], np.int64), unpack(r["costs"], np.float32))
-                       for r in part]
-            count, cost = (np.concatenate(values) for values in zip(*answers))
-            place, times = unpack(head["uses"], np.uint32), unpack(head["times"], np.uint32)
-            starts = np.append(0, unpack(head["ends"], np.int64)[:-1])
-            sums = [np.add.reduceat(times * values[place], starts) for values in (
-                np.ones(len(count), np.int64), (count > 0).astype(np.int64),
-                np.log10(count + SMOOTHING) - scale, cost.astype(float))]
+            data, begins = unpack(head["data"], np.uint8), unpack(head["begins"], np.int64)
+            sums = {}
+            for kind, answers in groupby(part, key=itemgetter("kind")):
+                find, group_of, value_type = KINDS[kind]
+                answers = np.concatenate([unpack_values(row["values"], value_type) for row in answers])
+                keys, owner = find(data, begins)
+                keys, which = np.unique(keys, return_inverse=True)
+                values = np.empty_like(answers)
+                values[np.argsort(group_of(keys, groups), kind="stable")] = answers
+                columns = {"score": values} if kind == "strings" else {
+                    "n_tokens": np.ones(len(values)), "n_known": values > 0,
+                    "base_score": np.log10(values + SMOOTHING) - scale}
+                for name, column in columns.items():
+                    sums[name] = np.bincount(owner, column[which], len(begins) - 1)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(head["doc_ids"], pa.int64()), *map(pa.array, sums)],
+                [pa.array(head["doc_ids"], pa.int64()),
+                 *(pa.array(sums[name].astype(np.int64)) for name in ("n_tokens", "n_known")),
+                 *(pa.array(sums[name]) for name in ("base_score", "score"))],
                 ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
-    heads = blocks.where("group = -1").select("block", "group", "doc_ids", "ends", "uses", "times")
+    answers = words.unionByName(strings).select("block", "kind", "group", "values")
+    heads = blocks.select("block", F.lit("").alias("kind"), "doc_ids", "begins", "data")
     sums = heads.unionByName(answers, allowMissingColumns=True).repartition(
-        "block").sortWithinPartitions("block", "group").mapInArrow(
+        "block").sortWithinPartitions("block", "kind", "group").mapInArrow(
         add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double")
     return sums.withColumn("train_tokens", F.lit(tokens).cast("long"))
 

@@ -222,6 +222,36 @@ def test_byte_model_base_and_distribution(docs, texts):
         assert got[doc]["score"] < 0
 
 
+def test_byte_model_matches_a_plain_trie(docs, texts):
+    trained = docs.selectExpr("*", "doc_id % 4 != 0 AS trained")
+    got = {r["doc_id"]: r["score"] for r in byte_model.score_documents(trained, "trained").collect()}
+    spelled = {i: b"\n" * 6 + b" " + b"".join(w.encode() + b" " for w in split(lower(t))) + b"\n"
+               for i, t in texts}
+    trie = {}
+    for doc, data in spelled.items():
+        for end in range(7, len(data) if doc % 4 else 0):
+            for size in range(8):
+                followers = trie.setdefault(data[end - size:end], {})
+                followers[data[end]] = followers.get(data[end], 0) + 1
+
+    def cost(context, byte):
+        total, excluded = 0, {}
+        for size in range(7, -1, -1):
+            followers = trie.get(context[7 - size:], {})
+            left = {b: n for b, n in followers.items() if b not in excluded}
+            if byte in left:
+                return total + math.log10((left[byte] - 0.35) / sum(left.values()))
+            if left:
+                total += math.log10(0.35 * len(left) / sum(left.values()))
+            excluded = followers
+        return total - math.log10(256 - len(excluded))
+
+    for doc, data in spelled.items():
+        if len(data) < 5_000:
+            assert got[doc] == pytest.approx(
+                sum(cost(data[end - 7:end], data[end]) for end in range(7, len(data))), rel=1e-5)
+
+
 def test_digest_of_text_is_sha256(docs, texts):
     found = dict(rows(exact_dedup.find_copies(docs), "doc_id", "text_sha256"))
     assert found == {i: hashlib.sha256(lower(t).encode()).hexdigest() for i, t in texts}
