@@ -252,6 +252,14 @@ def test_byte_model_matches_a_plain_trie(docs, texts):
                 sum(cost(data[end - 7:end], data[end]) for end in range(7, len(data))), rel=1e-5)
 
 
+def test_byte_model_hears_the_order_of_words(spark):
+    made = [(i, "the old cat sat on the warm mat", True) for i in range(20)] + [
+        (20, "the old cat sat on the warm mat", False), (21, "mat the on warm cat the sat old", False)]
+    scores = dict(rows(byte_model.score_documents(spark.createDataFrame(
+        made, f"{DOCS}, trained boolean"), "trained"), "doc_id", "score"))
+    assert scores[20] > scores[21] + 1
+
+
 def test_digest_of_text_is_sha256(docs, texts):
     found = dict(rows(exact_dedup.find_copies(docs), "doc_id", "text_sha256"))
     assert found == {i: hashlib.sha256(lower(t).encode()).hexdigest() for i, t in texts}
