@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakecurate.llm.text import (documents, id_and_text, read_tokenizer, text_blocks, token_ids)
+from lakecurate.llm.text import (TextEncoder, documents, id_and_text, read_tokenizer, text_blocks)
 from lakecurate.llm.token_store import close_documents
 from lakecurate.session import materialize
 
@@ -191,9 +191,10 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int,
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = TextEncoder(tokenizer)
         for batch in batches:
             for block in text_blocks(batch.column(1)):
-                ids, sizes = close_documents(*token_ids(block, tokenizer), end_id)
+                ids, sizes = close_documents(*encoder.encode(block), end_id)
                 data = memoryview(ids.astype("<u4")).cast("B")
                 pieces = -(-sizes // capacity)
                 which = np.repeat(np.arange(len(sizes)), pieces)

@@ -8,9 +8,9 @@ used here are ASCII bytes, which never occur inside a multi-byte character.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import chain, count, repeat
 
 import numpy as np
@@ -101,13 +101,21 @@ BASE = 0x9E3779B97F4A7C15
 _BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
 
 
-@lru_cache(maxsize=2)
-def _powers(base: int, n: int) -> np.ndarray:
+def _chain(base: int, n: int) -> np.ndarray:
+    """``1, base, base ** 2, ...``, ``n`` of them, modulo 2 ** 64."""
     values = np.full(n, base, np.uint64)
     values[0] = 1
     return np.cumprod(values, dtype=np.uint64)
 
 
+def _powers(base: int, n: int, places: np.ndarray | None = None) -> np.ndarray:
+    """Powers of ``base`` below ``n``, all or those at ``places``, from two short tables."""
+    low, high = _chain(base, 4096), _chain(pow(base, 4096, 1 << 64), n // 4096 + 1)
+    if places is None:
+        return np.multiply.outer(high, low).ravel()[:n]
+    return high[places >> 12] * low[places & 4095]
+
+
 def word_hashes(data: np.ndarray, words: Words) -> np.ndarray:
     """A 64-bit hash of each word's bytes, the same wherever the word stands."""
     hashes, start = np.empty(len(words.starts), np.uint64), 0
@@ -124,10 +132,10 @@ def word_hashes(data: np.ndarray, words: Words) -> np.ndarray:
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of each span of ``values``, the same wherever the span stands."""
-    n = 1 << max(22, (len(values) - 1).bit_length())
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * _powers(BASE, n)[:len(values)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _powers(pow(BASE, -1, 1 << 64), n)[starts])
+    n = len(values) + 1
+    sums = np.zeros(n, np.uint64)
+    np.cumsum(values * _powers(BASE, n - 1), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _powers(pow(BASE, -1, 1 << 64), n, starts))
 
 
 def run_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
@@ -154,11 +162,12 @@ _ASCII_LETTER = np.isin(np.arange(256), [*range(0x41, 0x5B), *range(0x61, 0x7B)]
 _ASCII_MARK = np.isin(np.arange(256), [i for i in range(0x21, 0x7F) if not chr(i).isalnum()])
 
 
-def _pieces(block: Block) -> np.ndarray:
+def _pieces(block: Block, special: list[tuple[int, int]]) -> np.ndarray:
     """Starts of pieces that a tokenizer splitting at white space treats independently.
 
     A piece begins at an ASCII space or line break that follows a visible character, and at an
-    ASCII punctuation mark that follows an ASCII letter.
+    ASCII punctuation mark that follows an ASCII letter. ``special`` are the spans of special
+    tokens.
     """
     data = block.data
     cut = np.zeros(len(data), bool)
@@ -172,24 +181,28 @@ def _pieces(block: Block) -> np.ndarray:
         keep = ~np.isin(two, _WIDE_SPACES) & ~np.isin(three, _WIDE_SPACES)
         at = np.concatenate([at[~wide], last[keep]])
     cut[at] = True
+    for first, last in special:
+        # The string of a special token is a piece of its own.
+        cut[first:last] = False
+        cut[[first, *([last] if last < len(data) else [])]] = True
     cut[block.offsets[:-1][block.offsets[:-1] < len(data)]] = True
     return np.flatnonzero(cut)
 
 
-# Pieces whose ids a worker remembers; the ones met first are mostly the frequent ones. With more
+# Pieces whose ids a task remembers; the ones met first are mostly the frequent ones. With more
 # than 699,050 entries, the dictionary would double its table.
 REMEMBERED_PIECES = 690_000
 
 
 class PieceEncoder:
-    """Encodes pieces of text with one tokenizer and remembers the ids of the first ones."""
+    """Encodes pieces of text with ``encode`` and remembers the ids of the first ones.
 
-    def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+    ``encode`` turns a list of pieces into their lists of ids. Make one encoder per task, so that
+    what it remembers goes when the task ends.
+    """
 
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
+        self.encode_new = encode
         self.index: dict[str, int] = {}
         self.ends = np.zeros(1, np.int64)
         self.ids = np.zeros(0, np.uint32)
@@ -199,8 +212,7 @@ class PieceEncoder:
         known = len(self.index)
         place = np.fromiter(map(self.index.get, pieces, repeat(-1)), np.int64, len(pieces))
         new = np.flatnonzero(place < 0)
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(
-            [pieces[i] for i in new], add_special_tokens=False)]
+        found = self.encode_new([pieces[i] for i in new])
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         place[new] = known + np.arange(len(new))
         ids = np.concatenate([self.ids, np.fromiter(
@@ -213,26 +225,53 @@ class PieceEncoder:
             self.ids = ids[:self.ends[-1]]
         return ids, ends[place], ends[place + 1] - ends[place]
 
+    def encode_block(self, data: np.ndarray, starts: np.ndarray, offsets: np.ndarray
+                     ) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the texts in ``data`` and where each text's ids start and end.
+
+        ``starts`` are those of the pieces; equal pieces are encoded once.
+        """
+        if not len(starts):
+            return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
+        bounds = np.append(starts, len(data)).astype(np.int64)
+        pieces = pa.LargeStringArray.from_buffers(
+            len(starts), pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(data)))
+        coded = pieces.dictionary_encode()
+        which = coded.indices.to_numpy()
+        ids, begins, sizes = self.encode(coded.dictionary.to_pylist())
+        ends = np.concatenate([[0], np.cumsum(sizes[which])])
+        return ids[ranges(begins[which], sizes[which])], ends[np.searchsorted(starts, offsets)]
+
+
+class TextEncoder:
+    """Encodes blocks of texts with a tokenizer given by its JSON definition.
+
+    The strings of special tokens in a text become those tokens, as the tokenizer does by default;
+    with ``special_as_text`` they are ordinary text.
+    """
 
-_encoder = lru_cache(maxsize=1)(PieceEncoder)
-
-
-def token_ids(block: Block, definition: str) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of a block's texts and where each text's ids start and end.
+    def __init__(self, definition: str, special_as_text: bool = False):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
 
-    Equal pieces are encoded once. The strings of special tokens are treated as ordinary text.
-    """
-    starts = _pieces(block)
-    if not len(starts):
-        return np.zeros(0, np.uint32), np.zeros(len(block.offsets), np.int64)
-    bounds = np.append(starts, len(block.data)).astype(np.int64)
-    pieces = pa.LargeStringArray.from_buffers(
-        len(starts), pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(block.data)))
-    coded = pieces.dictionary_encode()
-    which = coded.indices.to_numpy()
-    ids, begins, sizes = _encoder(definition).encode(coded.dictionary.to_pylist())
-    ends = np.concatenate([[0], np.cumsum(sizes[which])])
-    return ids[ranges(begins[which], sizes[which])], ends[np.searchsorted(starts, block.offsets)]
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.encode_special_tokens = special_as_text
+        strings = [] if special_as_text else [
+            re.escape(t.content.encode()) for t in tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile(b"|".join(strings)) if strings else None
+        self.pieces = PieceEncoder(lambda pieces: [e.ids for e in tokenizer.encode_batch_fast(
+            pieces, add_special_tokens=False)])
+
+    def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of a block's texts and where each text's ids start and end."""
+        special = []
+        if self.special:
+            edges = block.offsets
+            special = [m.span() for m in self.special.finditer(np.ascontiguousarray(block.data))]
+            # What only the end of one text and the start of the next spell is no token.
+            special = [(a, b) for a, b in special if np.searchsorted(edges, a, "right")
+                       == np.searchsorted(edges, b, "left")]
+        return self.pieces.encode_block(block.data, _pieces(block, special), block.offsets)
 
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:

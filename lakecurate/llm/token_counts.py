@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakecurate.llm.text import (documents, id_and_text, read_tokenizer, text_blocks, token_ids)
+from lakecurate.llm.text import (TextEncoder, documents, id_and_text, read_tokenizer, text_blocks)
 from lakecurate.llm.token_store import close_documents
 from lakecurate.session import materialize
 
@@ -41,6 +41,8 @@ def write_token_blocks(docs: DataFrame, tokenizer: str, end_id: int, id: str = "
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stream, number = str(TaskContext.get().partitionId()), 0
         names, held = [], np.zeros(0, ID_TYPE)
+        # The end id must stay unique, so its string in a text is ordinary text.
+        encoder = TextEncoder(tokenizer, special_as_text=True)
 
         def cut(size: int) -> pa.RecordBatch:
             nonlocal names, held, number
@@ -54,7 +56,7 @@ def write_token_blocks(docs: DataFrame, tokenizer: str, end_id: int, id: str = "
 
         for batch in batches:
             for block in text_blocks(batch.column(1)):
-                closed, _ = close_documents(*token_ids(block, tokenizer), end_id)
+                closed, _ = close_documents(*encoder.encode(block), end_id)
                 names += batch.column(0)[block.rows].to_pylist()
                 held = np.concatenate([held, closed.astype(ID_TYPE)])
                 while len(held) >= block_ids:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakecurate.llm.text import (documents, id_and_text, read_tokenizer, text_blocks, token_ids)
+from lakecurate.llm.text import (TextEncoder, documents, id_and_text, read_tokenizer, text_blocks)
 from lakecurate.session import materialize
 
 SHARD_SCHEMA = ("doc_ids array<long>, ends array<long>, n_ids long, planes array<binary>, "
@@ -158,10 +158,11 @@ def write_token_store(docs: DataFrame, tokenizer: str, end_id: int, id: str = "d
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = TextEncoder(tokenizer)
         names, sizes, ids, held = [], [], [], 0
         for batch in batches:
             for block in text_blocks(batch.column(1)):
-                closed, lengths = close_documents(*token_ids(block, tokenizer), end_id)
+                closed, lengths = close_documents(*encoder.encode(block), end_id)
                 names += batch.column(0)[block.rows].to_pylist()
                 sizes.append(lengths)
                 ids.append(closed)
