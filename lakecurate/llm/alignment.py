@@ -19,7 +19,6 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-import uuid
 from collections.abc import Iterator
 from functools import partial
 
@@ -28,8 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecurate.llm.exchange import (GROUP_KEYS, REQUEST_SCHEMA, answer_requests, request,
-                                     with_answers)
+from lakecurate.llm.exchange import (GROUP_KEYS, REQUEST_SCHEMA, answer_requests, new_block,
+                                     request, with_answers)
 from lakecurate.llm.text import (Block, PieceEncoder, TextEncoder, documents, id_and_text, pack,
                                  ranges, read_tokenizer, rows_of, text_blocks, unpack)
 from lakecurate.session import materialize
@@ -255,7 +254,7 @@ def align_blocks(docs: DataFrame, definition: str, model: bytes, id: str, text:
                                                   return_counts=True)
                 texts = len(found["n_a"])
                 columns = {
-                    "block": pa.array([uuid.uuid4().hex]), "n_pairs": pa.array([len(known)]),
+                    "block": pa.array([new_block()]), "n_pairs": pa.array([len(known)]),
                     "doc_ids": pa.array([batch.column(0)[block.rows].to_pylist()],
                                         pa.list_(pa.int64())),
                     "digests": pa.array([found["digests"]], pa.list_(pa.string())),
@@ -269,7 +268,7 @@ def align_blocks(docs: DataFrame, definition: str, model: bytes, id: str, text:
 
     packed = ("n_a", "n_b", "n_groups", "n_different", "which", "links", "pairs", "holders")
     return materialize(id_and_text(docs, id, text).mapInArrow(align, (
-        "block string, n_pairs long, doc_ids array<long>, digests array<string>, "
+        "block long, n_pairs long, doc_ids array<long>, digests array<string>, "
         + ", ".join(f"{name} binary" for name in packed))), "aligned-blocks")
 
 

@@ -18,7 +18,6 @@ without words give nothing, and neither does an empty table.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,8 +26,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakecurate.llm.exchange import (GROUP_KEYS, REQUEST_SCHEMA, answer_requests, request,
-                                     with_answers)
+from lakecurate.llm.exchange import (GROUP_KEYS, REQUEST_SCHEMA, answer_requests, new_block,
+                                     request, with_answers)
 from lakecurate.llm.text import (LOWER, Block, bound_batches, documents, find_words, mix, pack,
                                  rows_of, span_hashes, text_blocks, unpack, word_hashes)
 from lakecurate.session import materialize
@@ -106,7 +105,7 @@ def phrase_blocks(docs: DataFrame, text: str, lang: str) -> DataFrame:
                         continue
                     spelled = pa.compress(b"".join(words.to_pylist()), codec="zstd", asbytes=True)
                     sizes = pc.binary_length(words).to_numpy()
-                    values = [uuid.uuid4().hex, name.as_py(), len(codes), pack(sizes), spelled,
+                    values = [new_block(), name.as_py(), len(codes), pack(sizes), spelled,
                               pack(hashes), pack(codes.astype(np.uint32)), pack(joined)]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([v]) for v in values],
@@ -114,7 +113,7 @@ def phrase_blocks(docs: DataFrame, text: str, lang: str) -> DataFrame:
 
     rows = docs.select(F.col(text).alias("text"), F.coalesce(F.col(lang), F.lit("und")).alias("lang"))
     return materialize(rows.mapInArrow(
-        read, "block string, lang string, n long, sizes binary, words binary, hashes binary, "
+        read, "block long, lang string, n long, sizes binary, words binary, hashes binary, "
               "codes binary, joined binary"), "phrase-blocks")
 
 

@@ -9,6 +9,7 @@ common arrives once per block, whatever its count, so no group grows beyond its
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -19,13 +20,18 @@ from pyspark.sql import DataFrame
 
 from lakecurate.llm.text import pack, rows_of, unpack
 
-REQUEST_SCHEMA = "block string, group long, keys binary, counts binary"
-ANSWER_SCHEMA = "block string, group long, values binary"
+REQUEST_SCHEMA = "block long, group long, keys binary, counts binary"
+ANSWER_SCHEMA = "block long, group long, values binary, highest long"
 # Keys in a group, on average.
 GROUP_KEYS = 2_000_000
 
 
-def request(block: str, keys: np.ndarray, counts: np.ndarray, groups: int, bits: int = 64
+def new_block() -> int:
+    """A number for a block that no other block has."""
+    return secrets.randbits(63)
+
+
+def request(block: int, keys: np.ndarray, counts: np.ndarray, groups: int, bits: int = 64
             ) -> pa.RecordBatch:
     """One row per group for a block's ascending ``keys``, which are below ``2 ** bits``."""
     first = np.array([(g << bits) // groups for g in range(groups)], np.uint64)
@@ -33,7 +39,7 @@ def request(block: str, keys: np.ndarray, counts: np.ndarray, groups: int, bits:
     used = np.flatnonzero(np.diff(cuts))
     spans = [slice(cuts[g], cuts[g + 1]) for g in used]
     return pa.RecordBatch.from_arrays(
-        [pa.array([block] * len(used), pa.string()), pa.array(used, pa.int64()),
+        [pa.array([block] * len(used), pa.int64()), pa.array(used, pa.int64()),
          pa.array([pack(np.diff(keys[s], prepend=np.uint64(0))) for s in spans], pa.binary()),
          pa.array([pack(counts[s].astype(np.uint32)) for s in spans], pa.binary())],
         ["block", "group", "keys", "counts"])
@@ -41,7 +47,10 @@ def request(block: str, keys: np.ndarray, counts: np.ndarray, groups: int, bits:
 
 def answer_requests(requests: DataFrame, answer: Callable[[np.ndarray, np.ndarray], np.ndarray],
                     value_type: type = np.uint32) -> DataFrame:
-    """(block, group, values): ``answer`` of the keys in a group and their counts over all blocks."""
+    """(block, group, values, highest): ``answer`` of a group's keys and their counts over all blocks.
+
+    ``highest`` is the largest of a group's values.
+    """
 
     def reply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in rows_of(batch))
@@ -59,8 +68,9 @@ def answer_requests(requests: DataFrame, answer: Callable[[np.ndarray, np.ndarra
                 own = range(at, min(at + 256, len(blocks)))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([blocks[i] for i in own]), pa.array([group] * len(own), pa.int64()),
-                     pa.array([pack(values[cuts[i]:cuts[i + 1]]) for i in own])],
-                    ["block", "group", "values"])
+                     pa.array([pack(values[cuts[i]:cuts[i + 1]]) for i in own]),
+                     pa.array([int(values.max())] * len(own), pa.int64())],
+                    ["block", "group", "values", "highest"])
 
     return requests.repartition("group").sortWithinPartitions("group").mapInArrow(
         reply, ANSWER_SCHEMA)
@@ -79,5 +89,5 @@ def with_answers(blocks: DataFrame, answers: DataFrame,
             yield from use(head, np.concatenate([np.zeros(0, value_type), *values]))
 
     # A block's own row has no group and so comes first.
-    return blocks.unionByName(answers, allowMissingColumns=True).repartition(
+    return blocks.unionByName(answers.drop("highest"), allowMissingColumns=True).repartition(
         "block").sortWithinPartitions("block", "group").mapInArrow(gather, schema)
