@@ -45,6 +45,9 @@ BLOCK_BYTES = 8 << 20
 # Strings that a group merges at once.
 MERGED_STRINGS = 4 << 20
 SMOOTHING = 0.1
+# Costs travel as whole multiples of this; rounding changes the score of a text of 10,000 bytes by
+# 0.02 at most.
+COST_STEP = 2.0 ** -18
 # Part of a count that each different byte of a context leaves for bytes not seen there.
 ESCAPE = 0.35
 
@@ -160,16 +163,24 @@ def word_groups(words: np.ndarray, groups: int) -> np.ndarray:
     return words % np.uint64(groups)
 
 
-# What is counted: how to find it in texts, and which group counts it.
+def by_group(groups: np.ndarray) -> np.ndarray:
+    """The order that brings equal groups together."""
+    return np.argsort(groups.astype(np.uint16) if len(groups) and groups.max() < 1 << 16 else groups,
+                      kind="stable")
+
+
+# What is counted: how to find it in texts, which group counts it, and how answers are sent.
 KINDS = {"words": (text_words, word_groups, np.int64),
-         "strings": (text_strings, string_groups, np.float32)}
+         "strings": (text_strings, string_groups, np.uint32)}
 
 
 def tally(keys: np.ndarray, trained: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys, ascending, and how often each occurs in training."""
     seen, times = np.unique(keys[trained], return_counts=True)
-    others, _ = np.unique(keys[~trained], return_counts=True)
-    return sum_up(np.append(seen, others), np.append(times, np.zeros(len(others), np.int64)))
+    others = np.unique(keys[~trained])
+    place = np.searchsorted(seen, others)
+    new = np.append(seen, ~others[-1:])[place] != others
+    return np.insert(seen, place[new], others[new]), np.insert(times, place[new], 0)
 
 
 def pack_keys(keys: np.ndarray) -> bytes:
@@ -181,18 +192,6 @@ def unpack_keys(data: bytes) -> np.ndarray:
     return np.cumsum(unpack(data, np.uint64), dtype=np.uint64)
 
 
-def pack_values(values: np.ndarray) -> bytes:
-    """Pack values of which many are equal: the different ones, and which one stands where."""
-    known, which = np.unique(values, return_inverse=True)
-    places = pack(which.astype(np.uint32))
-    return len(places).to_bytes(8, "little") + places + pack(known)
-
-
-def unpack_values(data: bytes, kind: type) -> np.ndarray:
-    size = 8 + int.from_bytes(data[:8], "little")
-    return unpack(data[size:], kind)[unpack(data[8:size], np.uint32)]
-
-
 def record(**values) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([v]) for v in values.values()], list(values))
 
@@ -244,7 +243,7 @@ def ask_groups(blocks: DataFrame, kind: str, groups: int,
             keys, owner = find(unpack(row["data"], np.uint8), unpack(row["begins"], np.int64))
             keys, counts = tally(keys, unpack(row["learn"], bool)[owner])
             group = group_of(keys, groups)
-            order = np.argsort(group, kind="stable")
+            order = by_group(group)
             cuts = np.searchsorted(group[order], np.arange(groups + 1))
             for g in np.flatnonzero(np.diff(cuts)).tolist():
                 own = order[cuts[g]:cuts[g + 1]]
@@ -267,7 +266,7 @@ def ask_groups(blocks: DataFrame, kind: str, groups: int,
             values = answer(keys, counts).astype(value_type)
             for block, own in lists:
                 yield record(block=block, kind=kind, group=group, tokens=int(counts.sum()),
-                             values=pack_values(values[np.searchsorted(keys, unpack_keys(own))]),
+                             values=pack(values[np.searchsorted(keys, unpack_keys(own))]),
                              distinct=int(np.count_nonzero(counts)))
 
     return blocks.select("block", "learn", "begins", "data").mapInArrow(
@@ -292,8 +291,8 @@ def score_documents(docs: DataFrame, trained: str, id: str = "doc_id", text: str
         F.sum("tokens"), F.sum("distinct")).first())
     scale = float(np.log10(tokens + SMOOTHING * (distinct + 1)))
     shared = docs.sparkSession.sparkContext.broadcast(shared_level(blocks))
-    strings = ask_groups(blocks, "strings", groups, lambda strings, counts: score_strings(
-        strings, counts, CONTEXT + 1, shared.value).costs)
+    strings = ask_groups(blocks, "strings", groups, lambda strings, counts: np.rint(score_strings(
+        strings, counts, CONTEXT + 1, shared.value).costs / -COST_STEP))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in rows_of(batch))
@@ -303,12 +302,12 @@ def score_documents(docs: DataFrame, trained: str, id: str = "doc_id", text: str
             sums = {}
             for kind, answers in groupby(part, key=itemgetter("kind")):
                 find, group_of, value_type = KINDS[kind]
-                answers = np.concatenate([unpack_values(row["values"], value_type) for row in answers])
+                answers = np.concatenate([unpack(row["values"], value_type) for row in answers])
                 keys, owner = find(data, begins)
                 keys, which = np.unique(keys, return_inverse=True)
                 values = np.empty_like(answers)
-                values[np.argsort(group_of(keys, groups), kind="stable")] = answers
-                columns = {"score": values} if kind == "strings" else {
+                values[by_group(group_of(keys, groups))] = answers
+                columns = {"score": values * -COST_STEP} if kind == "strings" else {
                     "n_tokens": np.ones(len(values)), "n_known": values > 0,
                     "base_score": np.log10(values + SMOOTHING) - scale}
                 for name, column in columns.items():

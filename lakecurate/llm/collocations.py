@@ -37,6 +37,8 @@ BLOCK_BYTES = 8 << 20
 LONGEST = 3
 LEAST = 10
 TOP = 2000
+# Parts of a language whose best phrases are ranked separately first.
+RANKED_PARTS = 64
 # A phrase is left out when a longer one holds at least this many percent of its occurrences.
 HELD_PERCENT = 50
 # Bits of a fingerprint. Fewer make smaller lists and more phrases to look up, never wrong counts.
@@ -203,8 +205,11 @@ def find_collocations(docs: DataFrame, text: str = "text", lang: str = "lang", l
     """
     blocks = phrase_blocks(docs, text, lang)
     scored = score_phrases(materialize(count_phrases(blocks, least, bits=bits), "phrase-counts"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    # Ranked in parts first, so that no task gets all phrases of a large language.
+    best = scored.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS)))
+    for keys in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        best = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     words = blocks.groupBy("lang").agg(F.sum("n").alias("n"))
     return best.join(words, "lang").select("lang", F.col("rank").cast("long").alias("rank"),
                                            "phrase", "a", "l", "r", "n", "score")

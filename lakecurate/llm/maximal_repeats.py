@@ -39,7 +39,7 @@ from lakecurate.session import materialize
 LENGTH = 400
 SEED = 256
 # Different surroundings of a seed that are compared in one task.
-GROUP_PLACES = 100_000
+GROUP_PLACES = 10_000
 # Bytes whose seeds are chosen at once.
 STRETCH = 1 << 18
 # Rows of surroundings that are compared at once, if groups allow.

@@ -27,11 +27,11 @@ from lakecurate.llm.token_store import close_documents
 from lakecurate.session import materialize
 
 # Tokens per length class; a sequence loses half of this per piece on average.
-CLASS_WIDTH = 16
+CLASS_WIDTH = 8
 # Hash buckets in which pieces of one class are ranked.
 RANK_BUCKETS = 1024
 # The linear program stops when it is this close to its lower bound.
-GAP = 3e-3
+GAP = 1e-3
 
 PIECE_SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
 
