@@ -32,7 +32,8 @@ class CodeTable:
     @classmethod
     def from_frame(cls, table: DataFrame, code: str = "code", label: str = "label",
                    max_inline: int = MAX_INLINE_CODES) -> "CodeTable":
-        pairs = table.select(F.col(code).alias("code"), F.col(label).alias("label"))
+        # A code that is listed twice has the label that comes first in text order.
+        pairs = table.groupBy(F.col(code).alias("code")).agg(F.min(label).alias("label"))
         rows = pairs.limit(max_inline + 1).collect()
         if len(rows) > max_inline:
             return cls(pairs, None)
@@ -81,7 +82,7 @@ def decode(df: DataFrame, source: str, target: str, codes: CodeTable,
     if codes.inline:
         return df.withColumn(target, F.coalesce(codes.lookup(F.col(source)), fallback))
     joined_label = f"__{target}_label"
-    right = codes.table.dropDuplicates(["code"]).select(
+    right = codes.table.select(
         F.col("code").alias(f"__{target}_code"), F.col("label").alias(joined_label))
     out = df.join(right, F.col(source) == F.col(f"__{target}_code"), "left")
     return out.withColumn(target, F.coalesce(F.col(joined_label), fallback)).drop(

@@ -7,6 +7,7 @@ cluster that ran no application for longer than 30 minutes.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -177,3 +178,29 @@ def approx_memory_percentiles(metrics: DataFrame, accuracy: int = 10_000) -> Dat
     q = F.percentile_approx("value", [0.5, 0.95], accuracy)
     return rows.groupBy("cluster_id").agg(q.alias("__q")).select(
         "cluster_id", F.col("__q")[0].alias("p50"), F.col("__q")[1].alias("p95"))
+
+
+def replay_scaling(averages: DataFrame, min_nodes: int, max_nodes: int, step: int = 1,
+                   low: float = ALARM_LOW, high: float = ALARM_HIGH) -> DataFrame:
+    """Per cluster and window, the node count after it if every alarm moved it by ``step``.
+
+    Little free memory adds nodes and much removes them, between the two limits. A limit makes each
+    count depend on the one before, so a cluster's windows are walked in order; they are few.
+    """
+
+    def walk(series: pd.DataFrame) -> pd.DataFrame:
+        series = series.sort_values("window_start")
+        counts, nodes = [], min_nodes
+        for move in series["move"]:
+            nodes = min(max(nodes + step * move, min_nodes), max_nodes)
+            counts.append(nodes)
+        counts = pd.Series(counts, index=series.index, dtype="int32")
+        return pd.DataFrame({
+            "cluster_id": series["cluster_id"], "window_start": series["window_start"],
+            "nodes": counts, "change": counts.diff().fillna(counts - min_nodes).astype("int32")})
+
+    avg = F.col("avg_value")
+    move = F.when(avg < F.lit(low), 1).when(avg > F.lit(high), -1).otherwise(0)
+    return averages.select("cluster_id", "window_start", move.alias("move")).groupBy(
+        "cluster_id").applyInPandas(
+        walk, "cluster_id string, window_start timestamp, nodes int, change int")

@@ -26,21 +26,23 @@ INTERVALS_PER_DAY = 96
 ESTIMATE = "Estimate"
 
 
-def latest_readings(curated_lines: DataFrame) -> DataFrame:
+def latest_readings(curated_lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per (meter, channel, interval): the line with the latest landed_at, then the
     greatest feed_file, then the greatest line_no. Lines without meter or timestamp are dropped.
 
-    ``curated_lines`` are curated rows that still carry feed_file, line_no and landed_at.
+    ``curated_lines`` are curated rows that still carry feed_file, line_no and landed_at. ``keep``
+    names further columns to take from the chosen lines.
     """
+    columns = LATEST_COLUMNS + (keep or [])
     rows = curated_lines.where(F.col("meter_id").isNotNull()
                                & F.col("reading_timestamp").isNotNull())
-    payload = [c for c in LATEST_COLUMNS if c not in INTERVAL_KEY]
+    payload = [c for c in columns if c not in INTERVAL_KEY]
     order = ["landed_at", "feed_file", "line_no"]
     rest = [c for c in payload if c not in order]
     chosen = rows.groupBy(*INTERVAL_KEY).agg(
         F.max(F.struct(*[F.col(c) for c in order + rest])).alias("__latest"))
     return chosen.select(*INTERVAL_KEY, *[F.col(f"__latest.{c}").alias(c) for c in payload]) \
-        .select(*LATEST_COLUMNS)
+        .select(*columns)
 
 
 def usable_energy(latest: DataFrame, labels: list[str] | None = None) -> DataFrame:
@@ -165,33 +167,45 @@ def late_readings_by_file(curated_lines: DataFrame, min_days: int = 2) -> DataFr
                  F.max("days_late").cast("int").alias("max_days_late")))
 
 
-def fill_missing_intervals(latest: DataFrame, max_gap_seconds: int = 14_400) -> DataFrame:
-    """Straight-line estimates for runs of missing 15-minute intervals between two readings.
+def complete_intervals(latest: DataFrame, max_gap_seconds: int = 14_400,
+                       carry: list[str] | None = None) -> DataFrame:
+    """Usable energy readings together with estimates for short runs of missing intervals.
 
     Consecutive readings t1 < t2 of a meter and channel that are a whole number n > 1 of
-    intervals apart, at most ``max_gap_seconds``, get n - 1 estimated rows in between.
+    intervals apart, at most ``max_gap_seconds``, get n - 1 rows on a straight line in between.
+    Those are marked ``filled`` and take the ``carry`` columns from the reading at t1.
     """
+    carry = carry or []
     rows = usable_energy(latest).select("meter_id", "reading_type_desc", "reading_timestamp",
-                                        "reading_value")
+                                        "reading_value", "reading_quality_desc", *carry)
     paired = with_previous(rows, ["meter_id", "reading_type_desc"], "reading_timestamp",
-                           payload=["reading_value"])
+                           payload=["reading_value", *carry])
     gap = (F.unix_micros("reading_timestamp") - F.unix_micros("prev_reading_timestamp")) / 1e6
     step = F.lit(INTERVAL_SECONDS)
-    fillable = paired.withColumn("__gap", gap).where(
-        F.col("prev_reading_timestamp").isNotNull()
-        & (F.col("__gap") > step) & (F.col("__gap") <= F.lit(max_gap_seconds))
-        & (F.col("__gap") % step == 0))
-    n = (F.col("__gap") / step).cast("int")
-    filled = fillable.withColumn("__n", n).withColumn(
-        "__k", F.explode(F.sequence(F.lit(1), F.col("__n") - 1)))
+    fillable = (F.col("__gap") > step) & (F.col("__gap") <= F.lit(max_gap_seconds)) \
+        & (F.col("__gap") % step == 0)
+    n = F.when(fillable, (F.col("__gap") / step).cast("int")).otherwise(1)
+    # Step n of a gap is the reading that ends it.
+    steps = paired.withColumn("__gap", gap).withColumn("__n", n).withColumn(
+        "__k", F.explode(F.sequence(F.lit(1), F.col("__n"))))
+    filled = F.col("__k") < F.col("__n")
     v1, v2 = F.col("prev_reading_value"), F.col("reading_value")
-    return filled.select(
+    time = F.timestamp_micros(F.unix_micros("prev_reading_timestamp")
+                              + F.col("__k").cast("long") * (INTERVAL_SECONDS * 1_000_000))
+    return steps.select(
         "meter_id", "reading_type_desc",
-        F.timestamp_seconds(F.unix_seconds(F.col("prev_reading_timestamp"))
-                            + F.col("__k") * step).alias("reading_timestamp"),
-        (v1 + (v2 - v1) * F.col("__k") / F.col("__n")).alias("reading_value"),
-        F.lit(ESTIMATE).alias("reading_quality_desc"),
-    )
+        F.when(filled, time).otherwise(F.col("reading_timestamp")).alias("reading_timestamp"),
+        F.when(filled, v1 + (v2 - v1) * F.col("__k") / F.col("__n")).otherwise(v2)
+        .alias("reading_value"),
+        F.when(filled, F.lit(ESTIMATE)).otherwise(F.col("reading_quality_desc"))
+        .alias("reading_quality_desc"),
+        *[F.when(filled, F.col(f"prev_{c}")).otherwise(F.col(c)).alias(c) for c in carry],
+        filled.alias("filled"))
+
+
+def fill_missing_intervals(latest: DataFrame, max_gap_seconds: int = 14_400) -> DataFrame:
+    """Only the estimated rows of :func:`complete_intervals`."""
+    return complete_intervals(latest, max_gap_seconds).where("filled").drop("filled")
 
 
 def reading_value_outliers(latest: DataFrame, z_limit: float = 4.0) -> DataFrame:

@@ -33,28 +33,22 @@ def with_previous(events: DataFrame, keys: list[str], time_col: str,
     payload = payload or []
     carried = [time_col, *payload]
     b = "__bucket"
-    staged = events.withColumn(b, _bucket(time_col, bucket_seconds))
+    event = F.struct(*[F.col(c) for c in carried])
+    # Dealt out once; both the events and the summary of their buckets read the same shuffle.
+    staged = events.withColumn(b, _bucket(time_col, bucket_seconds)).repartition(*keys, b)
 
-    within = Window.partitionBy(*keys, b).orderBy(F.col(time_col))
-    staged = staged.withColumns({f"__in_{c}": F.lag(c).over(within) for c in carried})
-    staged = staged.withColumn("__first_in_bucket", F.row_number().over(within) == 1)
-
-    last_of_bucket = staged.groupBy(*keys, b).agg(
-        F.max(F.struct(*[F.col(c) for c in carried])).alias("__last"))
+    last_of_bucket = staged.groupBy(*keys, b).agg(F.max(event).alias("__last"))
     per_key = Window.partitionBy(*keys).orderBy(F.col(b))
     boundary = last_of_bucket.select(
         *[F.col(k).alias(f"__k_{k}") for k in keys], F.col(b).alias("__kb"),
         F.lag("__last").over(per_key).alias("__before"))
 
+    within = Window.partitionBy(*keys, b).orderBy(F.col(time_col))
+    paired = staged.withColumn("__in", F.lag(event).over(within))
     cond = [F.col(k).eqNullSafe(F.col(f"__k_{k}")) for k in keys] + [F.col(b) == F.col("__kb")]
-    firsts = staged.where(F.col("__first_in_bucket"))
-    rest = staged.where(~F.col("__first_in_bucket"))
-    joined = firsts.join(boundary, on=cond, how="left")
-    firsts_out = joined.withColumns(
-        {f"{prefix}{c}": F.col(f"__before.{c}") for c in carried})
-    rest_out = rest.withColumns({f"{prefix}{c}": F.col(f"__in_{c}") for c in carried})
-    cols = events.columns + [f"{prefix}{c}" for c in carried]
-    return firsts_out.select(*cols).unionByName(rest_out.select(*cols))
+    previous = F.coalesce("__in", "__before")
+    return paired.join(boundary, on=cond, how="left").withColumn("__previous", previous).select(
+        *events.columns, *[F.col(f"__previous.{c}").alias(f"{prefix}{c}") for c in carried])
 
 
 def gaps_longer_than(events: DataFrame, keys: list[str], time_col: str, max_idle_seconds: float,

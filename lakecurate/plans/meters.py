@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from lakecurate.functions.parsing import (parse_double, parse_reading_date,
                                           parse_reading_timestamp, reading_date_key)
 from lakecurate.operators import feed as ops
-from lakecurate.operators import graph, profiles, readings
+from lakecurate.operators import (billing, graph, profiles, readings, revisions, service_points,
+                                  snapshots)
 from lakecurate.plans.common import channel_codes, meter_feed, quality_codes
 from lakecurate.schemas import CURATED_COLUMNS, FEED_COLUMNS, LOADER_COLUMNS
 from lakecurate.sources.catalog import read_catalog_table, register_external_table
@@ -247,3 +248,46 @@ def service_point_meter_groups(spark: SparkSession, tables: str) -> DataFrame:
 def meter_load_clusters(spark: SparkSession, tables: str, k: int = 4) -> DataFrame:
     """Meters grouped by the shape of their hourly delivered-energy profile."""
     return profiles.cluster_load_shapes(hourly_load_profile(spark, tables), k)
+
+
+def monthly_account_billing(spark: SparkSession, tables: str) -> DataFrame:
+    """Energy, peak and estimated share per account and month, with short gaps filled."""
+    latest = readings.latest_readings(curated_lines(spark, tables), ["service_multiplier"])
+    return billing.monthly_account_billing(latest)
+
+
+def energy_changes_between_runs(spark: SparkSession, tables: str,
+                                earlier_run: dt.datetime = dt.datetime(2025, 4, 1)) -> DataFrame:
+    """Past days whose energy differs from what a run at ``earlier_run`` would have given."""
+    return revisions.energy_changes(curated_lines(spark, tables), earlier_run)
+
+
+def meter_exchange_timeline(spark: SparkSession, tables: str) -> DataFrame:
+    """The meters of every service point in order, with their overlaps."""
+    return service_points.exchange_timeline(meter_feed(spark, tables))
+
+
+def meter_master_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the service point, account and multiplier of every meter over time as a table."""
+    return materialize(service_points.master_history(meter_feed(spark, tables)), "meter-history")
+
+
+def midnights(first: dt.date, last: dt.date) -> list[dt.datetime]:
+    return [dt.datetime.combine(first, dt.time()) + dt.timedelta(days=i)
+            for i in range((last - first).days + 1)]
+
+
+def daily_meter_state(spark: SparkSession, tables: str,
+                      cutoffs: list[dt.datetime] | None = None) -> DataFrame:
+    """The reading in force of every meter and channel at each cutoff, by default at midnights."""
+    labels = ops.all_channel_labels(channel_codes(spark, tables))
+    latest = readings.latest_readings(curated_lines(spark, tables, labels=labels))
+    return snapshots.readings_in_force(latest, cutoffs or midnights(dt.date(2025, 1, 2),
+                                                                    dt.date(2025, 4, 1)))
+
+
+def rolling_active_meters(spark: SparkSession, tables: str) -> DataFrame:
+    """Store a summary of each day's meters, and estimate weeks and months from the summaries."""
+    summaries = materialize(snapshots.daily_meter_summaries(curated_rows(spark, tables)),
+                            "daily-meters")
+    return snapshots.active_meters(summaries, {"meters_7": 7, "meters_30": 30})

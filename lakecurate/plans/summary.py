@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from lakecurate.operators.purchases import summarize_quantities
 from lakecurate.plans.common import purchases
 from lakecurate.plans.transactions import SUMMARY_COUNTRIES
+from lakecurate.schemas import PURCHASE_SCHEMA
 from lakecurate.session import scratch_path
+from lakecurate.sources.delimited import scan_delimited
 
 
 def summarize_transactions_job(spark: SparkSession, transactions: DataFrame, totals_path: str,
@@ -29,6 +31,13 @@ def summarize_transactions_job(spark: SparkSession, transactions: DataFrame, tot
                          "total_quantity", *countries)
 
 
+def summarize_text_folder(spark: SparkSession, landing: str, totals_path: str, pivot_path: str,
+                          countries: list[str]) -> DataFrame:
+    """Summarize all pipe-delimited transaction exports below ``landing``."""
+    return summarize_transactions_job(spark, scan_delimited(spark, landing, PURCHASE_SCHEMA),
+                                      totals_path, pivot_path, countries)
+
+
 def summarize_transactions(spark: SparkSession, tables: str,
                            countries: list[str] | None = None) -> DataFrame:
     """Run the summary over the stored transactions, writing below the checkpoint folder."""
