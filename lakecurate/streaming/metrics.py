@@ -13,6 +13,11 @@ from lakecurate.streaming import changelog
 from lakecurate.streaming.changelog import MAX_FILE_AGE
 
 
+WINDOWS_LOG = "cluster_id string, window_start timestamp, avg_value double"
+ACTIVITY_LOG = "cluster_id string, sampled_at timestamp"
+GAPS_LOG = "cluster_id string, idle_start timestamp, idle_end timestamp, idle_seconds double"
+
+
 def _samples(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int) -> DataFrame:
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", str(files_per_batch))
               .option("maxFileAge", MAX_FILE_AGE)
@@ -44,7 +49,8 @@ def start_threshold_alerts(spark: SparkSession, landing: str, schema: StructType
 
 def current_threshold_alerts(spark: SparkSession, windows_log: str,
                              period_seconds: int = ops.ALARM_PERIOD_SECONDS) -> DataFrame:
-    current = changelog.current_rows(spark.read.parquet(windows_log), ["cluster_id", "window_start"])
+    current = changelog.current_rows(changelog.read_log(spark, windows_log, WINDOWS_LOG),
+                                     ["cluster_id", "window_start"])
     return ops.classify_windows(current, period_seconds)
 
 
@@ -92,8 +98,9 @@ def start_idle_gaps(spark: SparkSession, landing: str, schema: StructType, activ
     def update(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         changelog.write_batch(batch.distinct(), batch_id, activity_log)
-        stored = session.read.parquet(activity_log).where(F.col(changelog.BATCH) <= batch_id)
-        touched = batch.select("cluster_id").distinct()
+        stored = changelog.read_log(session, activity_log, ACTIVITY_LOG).where(
+            F.col(changelog.BATCH) <= batch_id)
+        touched = stored.where(F.col(changelog.BATCH) == batch_id).select("cluster_id").distinct()
         relevant = stored.join(touched, "cluster_id", "left_semi").select("cluster_id",
                                                                           "sampled_at")
         gaps = gaps_longer_than(relevant, ["cluster_id"], "sampled_at", max_idle_seconds,
@@ -109,5 +116,6 @@ def start_idle_gaps(spark: SparkSession, landing: str, schema: StructType, activ
 
 
 def current_idle_gaps(spark: SparkSession, gaps_log: str) -> DataFrame:
-    current = changelog.current_groups(spark.read.parquet(gaps_log), ["cluster_id"])
+    current = changelog.current_groups(changelog.read_log(spark, gaps_log, GAPS_LOG),
+                                       ["cluster_id"])
     return current.where(F.col("idle_start").isNotNull())

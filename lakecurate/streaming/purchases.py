@@ -31,4 +31,5 @@ def start_purchase_totals(spark: SparkSession, landing: str, totals_log: str, ch
 
 def current_totals(spark: SparkSession, totals_log: str) -> DataFrame:
     """The latest total of every product."""
-    return changelog.current_rows(spark.read.parquet(totals_log), ["product_id"])
+    return changelog.current_rows(changelog.read_log(
+        spark, totals_log, "product_id string, total_quantity double"), ["product_id"])
