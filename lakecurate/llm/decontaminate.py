@@ -23,6 +23,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,8 @@ WINDOW_WORDS = 13
 PART_WORDS = 200_000
 # A document is contaminated when this many times its hit words reach its words.
 COVERAGE_PART = 20
+# Words of the longest passage that a text which is not contaminated keeps.
+LONGEST_PASSAGE = 50
 # Slots of the table of neighbouring words.
 NEIGHBOUR_SLOTS = 1 << 20
 
@@ -198,7 +201,7 @@ def scan_block(block: Block, automaton: ItemAutomaton) -> tuple[np.ndarray, list
 
 def find_item_passages(docs: DataFrame, automata: list[Broadcast], id: str = "doc_id",
                        text: str = "text") -> DataFrame:
-    """(doc_id, n_words, spans, items): merged hit spans of words [start, stop) per document."""
+    """(doc_id, text_hash, n_words, spans, items): merged hit spans of words [start, stop)."""
     span = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
 
     def scan_with(automaton: Broadcast):
@@ -208,14 +211,15 @@ def find_item_passages(docs: DataFrame, automata: list[Broadcast], id: str = "do
                     counts, spans, items = scan_block(block, automaton.value)
                     rows = [[{"start": a, "stop": b} for a, b in found] for found in spans]
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0)[block.rows], pa.array(counts, pa.int64()),
+                        [batch.column(0)[block.rows], batch.column(2)[block.rows],
+                         pa.array(counts, pa.int64()),
                          pa.array(rows, span), pa.array(map(list, items), pa.list_(pa.string()))],
-                        ["doc_id", "n_words", "spans", "items"])
+                        ["doc_id", "text_hash", "n_words", "spans", "items"])
         return scan
 
-    rows = id_and_text(docs, id, text)
+    rows = id_and_text(docs.withColumn("__hash", F.xxhash64(text)), id, text, "__hash")
     found = reduce(DataFrame.unionByName, [rows.mapInArrow(
-        scan_with(automaton), "doc_id long, n_words long, "
+        scan_with(automaton), "doc_id long, text_hash long, n_words long, "
         "spans array<struct<start: long, stop: long>>, items array<string>")
         for automaton in automata])
     return found
@@ -223,9 +227,13 @@ def find_item_passages(docs: DataFrame, automata: list[Broadcast], id: str = "do
 
 def judge_documents(docs: DataFrame, items: DataFrame, id: str = "doc_id", text: str = "text",
                     window_words: int = WINDOW_WORDS, part_words: int = PART_WORDS) -> DataFrame:
-    """(doc_id, n_words, n_hit, n_items, items, contaminated) per document."""
+    """(doc_id, text_hash, n_words, n_hit, n_items, items, spans, contaminated) per document.
+
+    Rows count as one document when both their id and their text are the same, so rows without an id
+    are judged by their own texts.
+    """
     automata = build_automata(items, window_words=window_words, part_words=part_words)
-    found = find_item_passages(docs, automata, id, text).groupBy("doc_id").agg(
+    found = find_item_passages(docs, automata, id, text).groupBy("doc_id", "text_hash").agg(
         F.max("n_words").alias("n_words"),
         F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
@@ -234,16 +242,49 @@ def judge_documents(docs: DataFrame, items: DataFrame, id: str = "doc_id", text:
             greatest(a.reach, s.stop) AS reach,
             a.hit + greatest(0L, s.stop - greatest(a.reach, s.start)) AS hit), a -> a.hit)"""))
     return covered.select(
-        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), "items",
-        F.expr(f"n_hit > 0 AND {COVERAGE_PART} * n_hit >= n_words").alias("contaminated"))
+        "doc_id", "text_hash", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        "items", "spans", F.expr(f"n_hit > 0 AND {COVERAGE_PART} * n_hit >= n_words").alias("contaminated"))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, id: str = "doc_id", text: str = "text"
                       ) -> DataFrame:
     """The rows of ``docs`` that are not contaminated."""
     dropped = materialize(judge_documents(docs, items, id, text).where("contaminated").select(
-        F.col("doc_id").alias("__dropped")), "contaminated")
-    return docs.join(dropped, F.col(id).eqNullSafe(F.col("__dropped")), "left_anti")
+        F.col("doc_id").alias("__dropped"), "text_hash"), "contaminated")
+    return docs.join(dropped, F.col(id).eqNullSafe(F.col("__dropped"))
+                     & (F.xxhash64(text) == F.col("text_hash")), "left_anti")
+
+
+def cut_passages(docs: DataFrame, items: DataFrame, id: str = "doc_id", text: str = "text",
+                 longest: int = LONGEST_PASSAGE) -> DataFrame:
+    """``docs`` without passages of test items.
+
+    A passage goes when it has more than ``longest`` words, and every passage of a contaminated
+    document goes. What stood around it stays, with its white space. Other texts are not changed.
+    """
+    judged = judge_documents(docs, items, id, text)
+    wanted = judged.withColumn("spans", F.when(F.col("contaminated"), F.col("spans")).otherwise(
+        F.filter("spans", lambda s: s["stop"] - s["start"] > longest))).where("size(spans) > 0")
+    wanted = materialize(wanted.select(F.col("doc_id").alias("__id"), "text_hash",
+                                       F.col("spans").alias("__spans")), "item-passages")
+    joined = docs.join(wanted, F.col(id).eqNullSafe(F.col("__id"))
+                       & (F.xxhash64(text) == F.col("text_hash")), "left")
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series([_without(t, s) for t, s in zip(texts, spans)])
+
+    changed = joined.where("__spans IS NOT NULL").withColumn(text, cut(text, "__spans"))
+    return joined.where("__spans IS NULL").unionByName(changed).select(*docs.columns)
+
+
+def _without(text: str, spans: list[dict]) -> str:
+    data = np.frombuffer(text.encode(), np.uint8)
+    words = find_words(LOWER[data], np.array([0, len(data)]), LETTER_OR_DIGIT)
+    kept = np.ones(len(data), bool)
+    for span in spans:
+        kept[words.starts[span["start"]]:words.ends[span["stop"] - 1]] = False
+    return data[kept].tobytes().decode()
 
 
 def document_contamination(spark: SparkSession, tables: str) -> DataFrame:

@@ -13,6 +13,7 @@ an id keep an entry each, in no fixed order. An empty table gives an empty store
 
 from __future__ import annotations
 
+import uuid
 import zlib
 from collections.abc import Iterator
 
@@ -21,11 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakecurate.llm.text import (TextEncoder, documents, id_and_text, read_tokenizer, text_blocks)
+from lakecurate.llm.text import (TextEncoder, documents, id_and_text, read_tokenizer, rows_of,
+                                 text_blocks)
 from lakecurate.session import materialize
 
-SHARD_SCHEMA = ("doc_ids array<long>, ends array<long>, n_ids long, planes array<binary>, "
-                "zeros array<long>")
+SHARD_SCHEMA = ("shard string, doc_ids array<long>, ends array<long>, n_ids long, "
+                "planes array<binary>, zeros array<long>, counts array<binary>")
 # Ids after which a shard is closed at the next document end.
 SHARD_IDS = 1 << 21
 # Bits between two running counts in a plane.
@@ -35,23 +37,27 @@ RANK_STEP = 512
 class WaveletMatrix:
     """A sequence of ids below ``2 ** len(planes)``, stored as packed bit-planes."""
 
-    def __init__(self, size: int, planes: list[bytes], zeros: list[int]):
-        self.size, self.zeros = size, zeros
+    def __init__(self, size: int, planes: list[bytes], zeros: list[int], counts: list[bytes]):
+        self.size, self.zeros = size, np.array(zeros, np.int64)
         self.planes = [np.frombuffer(p, np.uint8) for p in planes]
-        self._counts: dict[int, np.ndarray] = {}
+        self.counts = [np.frombuffer(c, "<u4") for c in counts]
 
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
-        planes, zeros = [], []
+        planes, zeros, counts = [], [], []
         depth = max(1, int(ids.max()).bit_length()) if len(ids) else 1
         ids = ids.astype(np.uint16 if depth <= 16 else np.uint32)
         for level in reversed(range(depth)):
             high = (ids & ids.dtype.type(1 << level)) != 0
-            planes.append(np.packbits(high, bitorder="little").tobytes())
+            plane = np.packbits(high, bitorder="little")
+            planes.append(plane.tobytes())
+            ones = np.bitwise_count(np.pad(plane, (0, -len(plane) % (RANK_STEP // 8))))
+            ones = ones.reshape(-1, RANK_STEP // 8).sum(axis=1, dtype=np.int64)
+            counts.append(np.append(0, np.cumsum(ones)).astype("<u4").tobytes())
             low = np.compress(~high, ids)
             zeros.append(len(low))
             ids = np.concatenate([low, np.compress(high, ids)])
-        return cls(len(ids), planes, zeros)
+        return cls(len(ids), planes, zeros, counts)
 
     def _bits(self, level: int) -> np.ndarray:
         return np.unpackbits(self.planes[level], count=self.size, bitorder="little").view(bool)
@@ -59,10 +65,6 @@ class WaveletMatrix:
     def _ones_before(self, level: int, place: np.ndarray) -> np.ndarray:
         """Set bits of a plane before each place, from a running count and at most one step."""
         plane, step = self.planes[level], RANK_STEP // 8
-        if level not in self._counts:
-            padded = np.pad(np.bitwise_count(plane), (0, -len(plane) % step))
-            sums = padded.reshape(-1, step).sum(axis=1, dtype=np.int64)
-            self._counts[level] = np.concatenate([[0], np.cumsum(sums)])
         place = np.asarray(place, np.int64)
         block, byte = place // RANK_STEP, place // 8
         around = block[..., None] * step + np.arange(step)
@@ -70,7 +72,7 @@ class WaveletMatrix:
         whole = np.where(around < byte[..., None], near, 0).sum(axis=-1, dtype=np.int64)
         last = plane[np.minimum(byte, len(plane) - 1)] if len(plane) else byte
         part = np.bitwise_count(last & ((1 << (place % 8)) - 1).astype(np.uint8))
-        return self._counts[level][block] + whole + part
+        return self.counts[level][block] + whole + part
 
     def access(self, places: np.ndarray) -> np.ndarray:
         """The ids at the given places."""
@@ -101,23 +103,21 @@ class WaveletMatrix:
         first, last = self._range(id, self.size if stop is None else stop)
         return last - first
 
-    def select(self, id: int, nth: int) -> int:
-        """The place of the ``nth`` occurrence of ``id``, counted from 0."""
+    def select(self, id: int, nth: np.ndarray) -> np.ndarray:
+        """The places of the given occurrences of ``id``, counted from 0."""
         first, last = self._range(id, self.size)
-        if not 0 <= nth < last - first:
+        place = first + np.asarray(nth, np.int64)
+        if place.size and not first <= place.min() <= place.max() < last:
             raise IndexError(f"id {id} occurs {last - first} times")
-        place = first + nth
         for level in reversed(range(len(self.planes))):
             bit = place >= self.zeros[level]
-            rank = place - self.zeros[level] if bit else place
-            low, high = 0, self.size - 1
-            while low < high:
+            rank = np.where(bit, place - self.zeros[level], place)
+            low, high = np.zeros_like(place), np.full_like(place, self.size - 1)
+            while (low < high).any():
                 middle = (low + high) // 2
-                ones = int(self._ones_before(level, np.array([middle + 1]))[0])
-                if (ones if bit else middle + 1 - ones) > rank:
-                    high = middle
-                else:
-                    low = middle + 1
+                ones = self._ones_before(level, middle + 1)
+                reached = np.where(bit, ones, middle + 1 - ones) > rank
+                low, high = np.where(reached, low, middle + 1), np.where(reached, middle, high)
             place = low
         return place
 
@@ -136,12 +136,14 @@ class WaveletMatrix:
 
 def _shard(doc_ids: list, sizes: list[np.ndarray], ids: list[np.ndarray]) -> pa.RecordBatch:
     matrix = WaveletMatrix.build(np.concatenate(ids))
-    columns = [pa.array([doc_ids], pa.list_(pa.int64())),
+    columns = [pa.array([uuid.uuid4().hex]), pa.array([doc_ids], pa.list_(pa.int64())),
                pa.array([np.cumsum(np.concatenate(sizes))], pa.list_(pa.int64())),
                pa.array([matrix.size], pa.int64()),
                pa.array([[p.tobytes() for p in matrix.planes]], pa.list_(pa.binary())),
-               pa.array([matrix.zeros], pa.list_(pa.int64()))]
-    return pa.RecordBatch.from_arrays(columns, ["doc_ids", "ends", "n_ids", "planes", "zeros"])
+               pa.array([matrix.zeros], pa.list_(pa.int64())),
+               pa.array([[c.tobytes() for c in matrix.counts]], pa.list_(pa.binary()))]
+    return pa.RecordBatch.from_arrays(
+        columns, ["shard", "doc_ids", "ends", "n_ids", "planes", "zeros", "counts"])
 
 
 def close_documents(ids: np.ndarray, ends: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -153,8 +155,7 @@ def write_token_store(docs: DataFrame, tokenizer: str, end_id: int, id: str = "d
                       text: str = "text", shard_ids: int = SHARD_IDS) -> DataFrame:
     """Encode ``docs`` and write them as shards; returns the store's table.
 
-    ``tokenizer`` is a definition as :func:`read_tokenizer` returns it. ``first_doc`` orders the
-    shards.
+    ``tokenizer`` is a definition as :func:`read_tokenizer` returns it.
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,7 +189,8 @@ def read_token_store(store: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                ids = WaveletMatrix(row["n_ids"], row["planes"], row["zeros"]).all_ids()
+                ids = WaveletMatrix(
+                    row["n_ids"], row["planes"], row["zeros"], row["counts"]).all_ids()
                 ends = np.array([0, *row["ends"]])
                 data = memoryview(ids.astype("<u4")).cast("B")
                 sums = [zlib.crc32(data[4 * a:4 * b]) for a, b in zip(ends, ends[1:])]
@@ -201,17 +203,34 @@ def read_token_store(store: DataFrame) -> DataFrame:
     # One narrow row per shard, so the running total over all shards fits one task.
     shards = store.withColumn("first_doc", F.expr("doc_ids[0]")).withColumn("last_doc", F.expr(
         "doc_ids[size(doc_ids) - 1]"))
-    order = Window.orderBy("first_doc", "last_doc").rowsBetween(Window.unboundedPreceding, -1)
-    totals = shards.select("first_doc", "last_doc", "n_ids")
+    order = Window.orderBy("first_doc", "last_doc", "shard").rowsBetween(
+        Window.unboundedPreceding, -1)
+    totals = shards.select("shard", "first_doc", "last_doc", "n_ids")
     totals = totals.withColumn("before", F.coalesce(F.sum("n_ids").over(order), F.lit(0)))
     # Written first, so that Spark knows how small it is and leaves the shards where they are.
-    totals = materialize(totals.select(F.struct("first_doc", "last_doc").alias("at"), "before"),
-                         "shard-starts")
-    placed = shards.join(totals, F.struct("first_doc", "last_doc").eqNullSafe(F.col("at")))
-    return placed.select("doc_ids", "ends", "n_ids", "planes", "zeros", "before").mapInArrow(
+    totals = materialize(totals.select("shard", "before"), "shard-starts")
+    return store.join(totals, "shard").drop("shard").mapInArrow(
         read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
+def find_token(store: DataFrame, token: int) -> DataFrame:
+    """(doc_id, place) of every occurrence of a token id; ``place`` counts within the document.
+
+    Only the few bits that lead to the occurrences are looked at; no shard is unpacked.
+    """
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in rows_of(batch)):
+            matrix = WaveletMatrix(row["n_ids"], row["planes"], row["zeros"], row["counts"])
+            places, ends = np.sort(matrix.select(token, np.arange(matrix.rank(token)))), row["ends"]
+            doc = np.searchsorted(ends, places, "right")
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row["doc_ids"], pa.int64()).take(pa.array(doc)),
+                 pa.array(places - np.append(0, ends)[doc])], ["doc_id", "place"])
+
+    return store.drop("shard").mapInArrow(search, "doc_id long, place long")
+
+
 def document_tokens(spark: SparkSession, tables: str, tokenizer_folder: str | None = None
                     ) -> DataFrame:
     """Write all stored documents to a token store and list them as read back from it."""
