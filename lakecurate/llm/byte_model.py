@@ -177,7 +177,8 @@ KINDS = {"words": (text_words, word_groups, np.int64),
 def tally(keys: np.ndarray, trained: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys, ascending, and how often each occurs in training."""
     seen, times = np.unique(keys[trained], return_counts=True)
-    others = np.unique(keys[~trained])
+    # Asking for counts makes this a sort, which is much faster than the hash table used without.
+    others, _ = np.unique(keys[~trained], return_counts=True)
     place = np.searchsorted(seen, others)
     new = np.append(seen, ~others[-1:])[place] != others
     return np.insert(seen, place[new], others[new]), np.insert(times, place[new], 0)
