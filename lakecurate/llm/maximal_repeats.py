@@ -38,8 +38,9 @@ from lakecurate.session import materialize
 
 LENGTH = 400
 SEED = 256
-# Different surroundings of a seed that are compared in one task.
-GROUP_PLACES = 10_000
+# Different surroundings of a seed that are compared in one task, which takes about 60 MB. A smaller
+# number spreads the work more evenly, but sends texts around once more for the seeds above it.
+GROUP_PLACES = 100_000
 # Bytes whose seeds are chosen at once.
 STRETCH = 1 << 18
 # Rows of surroundings that are compared at once, if groups allow.
