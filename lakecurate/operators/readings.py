@@ -208,19 +208,33 @@ def fill_missing_intervals(latest: DataFrame, max_gap_seconds: int = 14_400) ->
     return complete_intervals(latest, max_gap_seconds).where("filled").drop("filled")
 
 
-def reading_value_outliers(latest: DataFrame, z_limit: float = 4.0) -> DataFrame:
-    """Readings more than ``z_limit`` population standard deviations from their meter and
-    channel's mean. The statistics come from an aggregation joined back on the key."""
-    rows = usable_energy(latest).select("meter_id", "reading_type_desc", "reading_timestamp",
-                                        "reading_value")
+def with_deviation(latest: DataFrame, labels: list[str] | None = None) -> DataFrame:
+    """Usable energy readings with their meter and channel's mean, population standard deviation
+    and ``z``, their distance from the mean in such deviations; NULL where all values are equal.
+
+    The statistics come from an aggregation joined back on the key.
+    """
+    rows = usable_energy(latest, labels)
     stats = rows.groupBy("meter_id", "reading_type_desc").agg(
         F.avg("reading_value").alias("mean_value"),
         F.stddev_pop("reading_value").alias("stddev_value"))
-    z = (F.col("reading_value") - F.col("mean_value")) / F.col("stddev_value")
-    return (rows.join(stats, ["meter_id", "reading_type_desc"])
-            .where(F.col("stddev_value") > 0)
-            .withColumn("z", z)
-            .where(F.abs(F.col("z")) > F.lit(float(z_limit)))
+    z = F.when(F.col("stddev_value") > 0,
+               (F.col("reading_value") - F.col("mean_value")) / F.col("stddev_value"))
+    return rows.join(stats, ["meter_id", "reading_type_desc"]).withColumn("z", z)
+
+
+def without_outliers(latest: DataFrame, labels: list[str] | None = None,
+                     z_limit: float = 4.0) -> DataFrame:
+    """Usable energy readings except those that :func:`reading_value_outliers` reports."""
+    return with_deviation(latest, labels).where(
+        F.col("z").isNull() | (F.abs("z") <= F.lit(float(z_limit)))).select(*latest.columns)
+
+
+def reading_value_outliers(latest: DataFrame, z_limit: float = 4.0) -> DataFrame:
+    """Readings more than ``z_limit`` population standard deviations from their meter and
+    channel's mean."""
+    rows = latest.select("meter_id", "reading_type_desc", "reading_timestamp", "reading_value")
+    return (with_deviation(rows).where(F.abs("z") > F.lit(float(z_limit)))
             .select("meter_id", "reading_type_desc", "reading_timestamp", "reading_value",
                     "mean_value", "stddev_value", "z"))
 

@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from lakecurate.functions.parsing import (parse_double, parse_reading_date,
                                           parse_reading_timestamp, reading_date_key)
 from lakecurate.operators import feed as ops
-from lakecurate.operators import (billing, graph, profiles, readings, revisions, service_points,
-                                  snapshots)
+from lakecurate.operators import (billing, demand, graph, profiles, readings, revisions,
+                                  service_points, similar_days, snapshots)
 from lakecurate.plans.common import channel_codes, meter_feed, quality_codes
 from lakecurate.schemas import CURATED_COLUMNS, FEED_COLUMNS, LOADER_COLUMNS
 from lakecurate.sources.catalog import read_catalog_table, register_external_table
 from lakecurate.sources.tables import table_path
-from lakecurate.session import materialize
+from lakecurate.session import materialize, utc_instant
 
 
 def _lines(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
@@ -291,3 +291,29 @@ def rolling_active_meters(spark: SparkSession, tables: str) -> DataFrame:
     summaries = materialize(snapshots.daily_meter_summaries(curated_rows(spark, tables)),
                             "daily-meters")
     return snapshots.active_meters(summaries, {"meters_7": 7, "meters_30": 30})
+
+
+def coincident_peak_by_account(spark: SparkSession, tables: str, peaks: int = 5) -> DataFrame:
+    """Each account's share of the hours in which all customers together drew most energy.
+
+    Outliers are left out, as one faulty reading would otherwise make its hour a peak.
+    """
+    usual = readings.without_outliers(latest_meter_readings(spark, tables), [ops.DELIVERED])
+    return demand.coincident_peaks(
+        materialize(readings.hourly_energy_by_account(usual), "account-hours"), peaks)
+
+
+def hourly_load_forecast(spark: SparkSession, tables: str,
+                         start: dt.datetime = dt.datetime(2025, 3, 18)) -> DataFrame:
+    """Every account's expected energy per hour of the week from ``start``, known at that time.
+
+    Lines that land at ``start`` or later have no influence.
+    """
+    landed = curated_lines(spark, tables).where(F.col("landed_at") < F.lit(utc_instant(start)))
+    hourly = readings.hourly_energy_by_account(readings.latest_readings(landed))
+    return demand.hourly_forecast(hourly, start)
+
+
+def similar_load_days(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
+    """For every complete meter-day, the days whose load shape is most similar."""
+    return similar_days.similar_load_days(latest_meter_readings(spark, tables), k)
