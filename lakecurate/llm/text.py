@@ -238,7 +238,8 @@ class PieceEncoder:
             len(starts), pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(data)))
         coded = pieces.dictionary_encode()
         which = coded.indices.to_numpy()
-        ids, begins, sizes = self.encode(coded.dictionary.to_pylist())
+        ids, begins, sizes = self.encode(
+            coded.dictionary.to_numpy(zero_copy_only=False).tolist())
         ends = np.concatenate([[0], np.cumsum(sizes[which])])
         return ids[ranges(begins[which], sizes[which])], ends[np.searchsorted(starts, offsets)]
 
