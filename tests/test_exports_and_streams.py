@@ -17,7 +17,7 @@ from lakecurate.schemas import FEED_COLUMNS, PURCHASE_SCHEMA
 from lakecurate.sources.datasets import (compact_partitioned, publish_version, published_version,
                                          write_partitioned)
 from lakecurate.sources.delimited import scan_delimited
-from lakecurate.streaming import energy
+from lakecurate.streaming import alarms, energy
 from lakecurate.streaming import metrics as metric_streams
 
 DELIVERED_CODE = "0.0.2.4.1.1.12.0.0.0.0.0.0.0.0.3.72.0"
@@ -148,3 +148,32 @@ def test_streams_start_with_files_that_hold_nothing_usable(spark, small, workdir
             spark, f"{workdir}/samples", samples.schema, f"{workdir}/activity", f"{workdir}/gaps",
             f"{workdir}/sample-state").awaitTermination()
         assert metric_streams.current_idle_gaps(spark, f"{workdir}/gaps").count() == i
+
+
+def _land_a_file_per_sample(spark, workdir):
+    """Twelve sample files: a cluster that works at minutes 0, 1 and 50 with little free memory, and
+    one memory sample that arrives an hour late."""
+    at = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [("c", metric, at + dt.timedelta(minutes=m), value, at + dt.timedelta(minutes=m + delay))
+            for m, metric, value, delay in [
+                *[(m, "AppsRunning", 1.0, 1) for m in (0, 1, 50)],
+                *[(m, "YARNMemoryAvailablePercentage", 10.0, 1) for m in range(4)],
+                (4, "YARNMemoryAvailablePercentage", 90.0, 60),
+                *[(m, "AppsPending", 0.0, 1) for m in (100, 120, 140, 160)]]]
+    samples = spark.createDataFrame(rows, "cluster_id string, metric_name string, sampled_at timestamp, "
+                                          "value double, received_at timestamp")
+    samples.coalesce(1).write.option("maxRecordsPerFile", 1).parquet(f"{workdir}/samples")
+    return f"{workdir}/samples", samples.schema
+
+
+def _batches_with_rows(query) -> int:
+    query.awaitTermination()
+    return len({p["batchId"] for p in query.recentProgress if p["numInputRows"] > 0})
+
+
+def test_waiting_sample_files_give_idle_alarms_in_one_batch(spark, workdir):
+    landing, schema = _land_a_file_per_sample(spark, workdir)
+    query = alarms.start_idle_alarms(spark, landing, schema, f"{workdir}/alarms", f"{workdir}/state")
+    assert _batches_with_rows(query) == 1
+    found = spark.read.parquet(f"{workdir}/alarms").select(F.minute("idle_since")).collect()
+    assert sorted(r[0] for r in found) == [1, 50]
