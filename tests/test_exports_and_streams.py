@@ -192,3 +192,12 @@ def test_late_samples_are_dropped_however_files_are_batched(spark, workdir):
     assert _batches_with_rows(query) == 1
     found = spark.read.parquet(f"{workdir}/alerts").select("cluster_id", "avg_value", "alert")
     assert [tuple(r) for r in found.collect()] == [("c", 10.0, "LOW")]
+
+
+def test_waiting_sample_files_give_idle_gaps_in_one_batch(spark, workdir):
+    landing, schema = _land_a_file_per_sample(spark, workdir)
+    query = metric_streams.start_idle_gaps(
+        spark, landing, schema, f"{workdir}/activity", f"{workdir}/gaps", f"{workdir}/state")
+    assert _batches_with_rows(query) == 1
+    found = metric_streams.current_idle_gaps(spark, f"{workdir}/gaps").select("idle_seconds")
+    assert [r[0] for r in found.collect()] == [49 * 60.0]
