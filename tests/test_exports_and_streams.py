@@ -201,3 +201,12 @@ def test_waiting_sample_files_give_idle_gaps_in_one_batch(spark, workdir):
     assert _batches_with_rows(query) == 1
     found = metric_streams.current_idle_gaps(spark, f"{workdir}/gaps").select("idle_seconds")
     assert [r[0] for r in found.collect()] == [49 * 60.0]
+
+
+def test_waiting_sample_files_give_memory_alerts_in_one_batch(spark, workdir):
+    landing, schema = _land_a_file_per_sample(spark, workdir)
+    query = metric_streams.start_threshold_alerts(
+        spark, landing, schema, f"{workdir}/windows", f"{workdir}/state")
+    assert _batches_with_rows(query) == 1
+    windows = spark.read.parquet(f"{workdir}/windows").select("avg_value").collect()
+    assert [r[0] for r in windows] == [26.0]
