@@ -210,3 +210,31 @@ def test_waiting_sample_files_give_memory_alerts_in_one_batch(spark, workdir):
     assert _batches_with_rows(query) == 1
     windows = spark.read.parquet(f"{workdir}/windows").select("avg_value").collect()
     assert [r[0] for r in windows] == [26.0]
+
+
+def _land_a_file_per_line(spark, workdir, text):
+    """Six landed exports with one reading each, of two days."""
+    landing = f"{workdir}/landing"
+    line = ["D", "M1", "S1", DELIVERED_CODE, "3.0.0", "", "1.5", "o", "a", "1", "N", "7", "note"]
+    rows = [tuple([*line[:5], f"2025010{1 + i % 2}0{i}1500", *line[6:], f"f{i}", 2,
+                   dt.datetime(2025, 1, 3, i, tzinfo=dt.timezone.utc)]) for i in range(6)]
+    if text:
+        os.makedirs(landing)
+        for row in rows:
+            with open(f"{landing}/{row[13]}.dat", "w", encoding="utf-8") as file:
+                file.write("\n".join(["|".join(FEED_COLUMNS), "|".join(row[:13])]))
+        return landing, None
+    feed = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in FEED_COLUMNS)
+                                 + ", feed_file string, line_no long, landed_at timestamp")
+    feed.coalesce(1).write.option("maxRecordsPerFile", 1).parquet(landing)
+    return landing, feed.schema
+
+
+def test_waiting_exports_are_curated_in_one_batch(spark, small, workdir):
+    landing, _ = _land_a_file_per_line(spark, workdir, text=True)
+    query = stream_curation.start_incremental_curation(
+        spark, landing, f"{workdir}/curated", f"{workdir}/state", channel_codes(spark, small),
+        quality_codes(spark, small))
+    assert _batches_with_rows(query) == 1
+    days = curation.read_curated(spark, f"{workdir}/curated").groupBy("reading_date").count()
+    assert sorted(tuple(r) for r in days.collect()) == [("20250101", 3), ("20250102", 3)]
