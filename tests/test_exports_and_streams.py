@@ -238,3 +238,13 @@ def test_waiting_exports_are_curated_in_one_batch(spark, small, workdir):
     assert _batches_with_rows(query) == 1
     days = curation.read_curated(spark, f"{workdir}/curated").groupBy("reading_date").count()
     assert sorted(tuple(r) for r in days.collect()) == [("20250101", 3), ("20250102", 3)]
+
+
+def test_waiting_feed_files_give_daily_energy_in_one_batch(spark, small, workdir):
+    landing, schema = _land_a_file_per_line(spark, workdir, text=False)
+    query = energy.start_daily_energy(
+        spark, landing, schema, f"{workdir}/intervals", f"{workdir}/daily", f"{workdir}/state",
+        channel_codes(spark, small), quality_codes(spark, small))
+    assert _batches_with_rows(query) == 1
+    found = energy.current_daily_energy(spark, f"{workdir}/daily").select("energy", "intervals")
+    assert [tuple(r) for r in found.collect()] == [(4.5, 3), (4.5, 3)]
