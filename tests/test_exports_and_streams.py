@@ -14,6 +14,7 @@ from lakecurate.functions.codes import CodeTable, decode
 from lakecurate.plans import curation, meters, summary
 from lakecurate.plans.common import channel_codes, meter_feed, quality_codes
 from lakecurate.schemas import FEED_COLUMNS, PURCHASE_SCHEMA
+from lakecurate.session import MAX_SPLIT_BYTES
 from lakecurate.sources.datasets import (compact_partitioned, publish_version, published_version,
                                          write_partitioned)
 from lakecurate.sources.delimited import scan_delimited
@@ -248,3 +249,15 @@ def test_waiting_feed_files_give_daily_energy_in_one_batch(spark, small, workdir
     assert _batches_with_rows(query) == 1
     found = energy.current_daily_energy(spark, f"{workdir}/daily").select("energy", "intervals")
     assert [tuple(r) for r in found.collect()] == [(4.5, 3), (4.5, 3)]
+
+
+def test_feed_scans_are_cut_into_small_splits(spark, small):
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    try:
+        for given, wanted in (("128m", str(MAX_SPLIT_BYTES)), ("1m", "1m")):
+            spark.conf.set(setting, given)
+            meter_feed(spark, small)
+            assert spark.conf.get(setting) == wanted
+    finally:
+        spark.conf.set(setting, before)
