@@ -18,6 +18,7 @@ from lakecurate.session import MAX_SPLIT_BYTES
 from lakecurate.sources.datasets import (compact_partitioned, publish_version, published_version,
                                          write_partitioned)
 from lakecurate.sources.delimited import scan_delimited
+from lakecurate.sources.tables import read_table
 from lakecurate.streaming import alarms, energy
 from lakecurate.streaming import curation as stream_curation
 from lakecurate.streaming import metrics as metric_streams
@@ -261,3 +262,19 @@ def test_feed_scans_are_cut_into_small_splits(spark, small):
             assert spark.conf.get(setting) == wanted
     finally:
         spark.conf.set(setting, before)
+
+
+def test_a_range_read_writes_large_days_with_several_tasks(spark, small, workdir):
+    meter_feed(spark, small).repartition(6).write.parquet(f"{workdir}/meter_feed.parquet")
+    for name in ("channel_codes", "quality_codes"):
+        read_table(spark, small, name).write.parquet(f"{workdir}/{name}.parquet")
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "5k")
+    try:
+        found = curation.read_curated_day_range(spark, workdir, "20250210", "20250220")
+    finally:
+        spark.conf.set(setting, before)
+    days = found.select("reading_date", F.input_file_name().alias("file")).distinct().groupBy(
+        "reading_date").count()
+    assert days.where("count > 1").count() > 0
