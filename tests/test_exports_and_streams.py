@@ -278,3 +278,11 @@ def test_a_range_read_writes_large_days_with_several_tasks(spark, small, workdir
     days = found.select("reading_date", F.input_file_name().alias("file")).distinct().groupBy(
         "reading_date").count()
     assert days.where("count > 1").count() > 0
+
+
+def test_quarantine_reads_the_feed_once(spark, small, monkeypatch):
+    inputs, store = [], meters.materialize
+    monkeypatch.setattr(meters, "materialize",
+                        lambda df, label: inputs.extend(df.inputFiles()) or store(df, label))
+    assert meters.quarantine_meter_readings(spark, small).count() > 0
+    assert sum("meter_feed" in name for name in inputs) == 1
