@@ -10,15 +10,15 @@ from lakecurate.operators.purchases import quantity_value
 from lakecurate.schemas import PURCHASE_SCHEMA
 from lakecurate.sources.delimited import delimited_options
 from lakecurate.streaming import changelog
-from lakecurate.streaming.changelog import landed_file_options
+from lakecurate.streaming.changelog import landed_files
 
 
 def start_purchase_totals(spark: SparkSession, landing: str, totals_log: str, checkpoint: str,
                           files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep total quantity per product as streaming aggregation state; each batch's updated
     totals go to the changelog at ``totals_log``."""
-    stream = (spark.readStream.schema(PURCHASE_SCHEMA).options(**delimited_options())
-              .options(**landed_file_options(files_per_batch)).csv(landing))
+    stream = landed_files(spark, PURCHASE_SCHEMA, files_per_batch).options(
+        **delimited_options()).csv(landing)
     totals = stream.groupBy("product_id").agg(F.sum(quantity_value()).alias("total_quantity"))
     writer = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(lambda batch, batch_id: changelog.write_batch(batch, batch_id,

@@ -286,3 +286,25 @@ def test_quarantine_reads_the_feed_once(spark, small, monkeypatch):
                         lambda df, label: inputs.extend(df.inputFiles()) or store(df, label))
     assert meters.quarantine_meter_readings(spark, small).count() > 0
     assert sum("meter_feed" in name for name in inputs) == 1
+
+
+def test_many_folders_are_listed_in_few_tasks(spark, workdir):
+    for i in range(40):
+        os.makedirs(f"{workdir}/exports/{i}")
+        with open(f"{workdir}/exports/{i}/a.dat", "w", encoding="utf-8") as file:
+            file.write(f"id\n{i}\n")
+    context, setting = spark.sparkContext, "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "10000")
+    context.setJobGroup("listing", "listing")
+    try:
+        found = scan_delimited(spark, [f"{workdir}/exports/{i}" for i in range(40)],
+                               PURCHASE_SCHEMA)
+        tracker = context.statusTracker()
+        tasks = [tracker.getStageInfo(stage).numTasks for job in tracker.getJobIdsForGroup("listing")
+                 for stage in tracker.getJobInfo(job).stageIds]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set(setting, before)
+    assert tasks and max(tasks) <= context.defaultParallelism
+    assert sorted(int(r[0]) for r in found.select("id").collect()) == list(range(40))
