@@ -308,3 +308,17 @@ def test_many_folders_are_listed_in_few_tasks(spark, workdir):
         spark.conf.set(setting, before)
     assert tasks and max(tasks) <= context.defaultParallelism
     assert sorted(int(r[0]) for r in found.select("id").collect()) == list(range(40))
+
+
+def test_small_feed_files_share_a_task(spark, small, workdir):
+    meter_feed(spark, small).repartition(40).write.parquet(f"{workdir}/meter_feed.parquet")
+    wanted = {"spark.sql.files.maxPartitionBytes": "128m", "spark.sql.files.openCostInBytes": "4m"}
+    before = {name: spark.conf.get(name) for name in wanted}
+    try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
+        tasks = meter_feed(spark, workdir).rdd.getNumPartitions()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert tasks < 20
