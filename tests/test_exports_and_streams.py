@@ -322,3 +322,20 @@ def test_small_feed_files_share_a_task(spark, small, workdir):
         for name, value in before.items():
             spark.conf.set(name, value)
     assert tasks < 20
+
+
+def test_a_curated_batch_adds_few_files_to_a_day(spark, small, workdir):
+    landing, _ = _land_a_file_per_line(spark, workdir, text=True)
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1")  # Each file is read by a task of its own.
+    try:
+        stream_curation.start_incremental_curation(
+            spark, landing, f"{workdir}/curated", f"{workdir}/state", channel_codes(spark, small),
+            quality_codes(spark, small)).awaitTermination()
+    finally:
+        spark.conf.set(setting, before)
+    days = curation.read_curated(spark, f"{workdir}/curated").select(
+        "reading_date", F.input_file_name().alias("file")).groupBy("reading_date").agg(
+        F.count(F.lit(1)), F.count_distinct("file"))
+    assert sorted(tuple(r) for r in days.collect()) == [("20250101", 3, 1), ("20250102", 3, 1)]
