@@ -339,3 +339,22 @@ def test_a_curated_batch_adds_few_files_to_a_day(spark, small, workdir):
         "reading_date", F.input_file_name().alias("file")).groupBy("reading_date").agg(
         F.count(F.lit(1)), F.count_distinct("file"))
     assert sorted(tuple(r) for r in days.collect()) == [("20250101", 3, 1), ("20250102", 3, 1)]
+
+
+def test_a_text_folder_writes_large_days_with_several_tasks(spark, small, workdir):
+    line = f"D|M%d|S1|{DELIVERED_CODE}|3.0.0|20250101001500|%d.5|o|a|1|N|7|x"
+    os.makedirs(f"{workdir}/landing")
+    for i in range(8):
+        with open(f"{workdir}/landing/{i}.dat", "w", encoding="utf-8") as file:
+            file.write("\n".join(["names", *[line % (i, n * 7919) for n in range(500)]]))
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "2k")
+    try:
+        found = curation.curate_text_folder(
+            spark, f"{workdir}/landing", f"{workdir}/curated", channel_codes(spark, small),
+            quality_codes(spark, small))
+    finally:
+        spark.conf.set(setting, before)
+    assert found.count() == 4000
+    assert found.select(F.input_file_name()).distinct().count() > 1
