@@ -14,7 +14,7 @@ from lakecurate.functions.codes import CodeTable, decode
 from lakecurate.plans import curation, meters, summary
 from lakecurate.plans.common import channel_codes, meter_feed, quality_codes
 from lakecurate.schemas import FEED_COLUMNS, PURCHASE_SCHEMA
-from lakecurate.session import MAX_SPLIT_BYTES
+from lakecurate.session import MAX_SHUFFLE_BYTES, MAX_SPLIT_BYTES
 from lakecurate.sources.datasets import (compact_partitioned, publish_version, published_version,
                                          write_partitioned)
 from lakecurate.sources.delimited import scan_delimited
@@ -358,3 +358,15 @@ def test_a_text_folder_writes_large_days_with_several_tasks(spark, small, workdi
         spark.conf.set(setting, before)
     assert found.count() == 4000
     assert found.select(F.input_file_name()).distinct().count() > 1
+
+
+def test_shuffled_feed_lines_are_read_in_small_parts(spark, small):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    try:
+        for given, wanted in (("64m", str(MAX_SHUFFLE_BYTES)), ("1m", "1m")):
+            spark.conf.set(size, given)
+            meter_feed(spark, small)
+            assert spark.conf.get(size) == wanted
+    finally:
+        spark.conf.set(size, before)
