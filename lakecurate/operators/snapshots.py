@@ -34,10 +34,13 @@ def readings_in_force(latest: DataFrame, cutoffs: list[dt.datetime]) -> DataFram
     """
     moments = sorted({utc_instant(c) for c in cutoffs})
     keys, value = ["meter_id", "reading_type_desc"], F.col("reading_value")
+    # Readings after the last cutoff are dropped at the end. A filter on "since" would be moved to where
+    # times are still text, and each of its many comparisons would parse that text again.
     last = latest.where(value.isNotNull() & ~F.isnan(value)).withColumn(
-        "since", first_at_or_after(F.col("reading_timestamp"), moments)).where(
-        F.col("since").isNotNull()).groupBy(*keys, "since").agg(F.max(F.struct(
-            "reading_timestamp", "reading_value", "reading_quality_desc")).alias("line"))
+        "since", first_at_or_after(F.col("reading_timestamp"), moments)).groupBy(
+        *keys, "since").agg(F.max(F.struct(
+            "reading_timestamp", "reading_value", "reading_quality_desc")).alias("line")).where(
+        F.col("line.reading_timestamp") <= F.lit(moments[-1]))
     until = F.lead("since").over(Window.partitionBy(*keys).orderBy("since"))
     every = F.array(*[F.lit(m) for m in moments])
     held = last.withColumn("until", until).withColumn("cutoff", F.explode(F.filter(

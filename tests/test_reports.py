@@ -177,3 +177,8 @@ def test_level_shifts_and_scaling_cover_stored_clusters(spark, small):
     assert replayed.count() == windows.count()
     assert replayed.where("nodes NOT BETWEEN 15 AND 45 OR abs(change) > 1").isEmpty()
     assert clusters.memory_level_shifts(spark, small).where("level_before = level_after").isEmpty()
+
+
+def test_snapshots_do_not_parse_times_for_every_cutoff(spark, small):
+    plan = meters.daily_meter_state(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.count("yyyyMMddHHmmssZ") < 5
