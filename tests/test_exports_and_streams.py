@@ -370,3 +370,19 @@ def test_shuffled_feed_lines_are_read_in_small_parts(spark, small):
             assert spark.conf.get(size) == wanted
     finally:
         spark.conf.set(size, before)
+
+
+def test_merged_days_are_not_spread_over_many_files(spark, small, workdir):
+    feed, codes = meter_feed(spark, small), (channel_codes(spark, small), quality_codes(spark, small))
+    latest = curation._latest_of(feed, *codes)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        write_partitioned(latest.limit(0).withColumn("reading_day", F.to_date("reading_timestamp")),
+                          f"{workdir}/latest", "reading_day")
+        curation.merge_latest_readings(spark, f"{workdir}/latest", latest)
+    finally:
+        spark.conf.set(setting, "true")
+    days = [n for n in os.listdir(f"{workdir}/latest") if n.startswith("reading_day=")]
+    files = [n for day in days for n in os.listdir(f"{workdir}/latest/{day}") if n.endswith(".parquet")]
+    assert days and len(files) <= 2 * len(days)
