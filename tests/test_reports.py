@@ -179,6 +179,21 @@ def test_level_shifts_and_scaling_cover_stored_clusters(spark, small):
     assert clusters.memory_level_shifts(spark, small).where("level_before = level_after").isEmpty()
 
 
+def test_lines_are_merged_only_after_the_shuffle(spark, small):
+    for report in (meters.derive_columns, meters.latest_meter_readings, meters.daily_energy_by_meter):
+        plan = report(spark, small)._jdf.queryExecution().sparkPlan().toString()
+        before_the_shuffle = plan[plan.rindex("Exchange" if "Exchange" in plan else "Repartition"):]
+        assert "Aggregate" not in before_the_shuffle
+
+
+def test_latest_readings_can_have_only_some_columns(spark, small):
+    lines = meters.curated_lines(spark, small)
+    some = readings.latest_readings(lines, only=["reading_value"])
+    assert some.columns == [*readings.INTERVAL_KEY, "reading_value"]
+    want = readings.latest_readings(lines).select(*some.columns)
+    assert some.exceptAll(want).isEmpty() and want.exceptAll(some).isEmpty()
+
+
 def test_snapshots_do_not_parse_times_for_every_cutoff(spark, small):
     plan = meters.daily_meter_state(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     assert 0 < plan.count("yyyyMMddHHmmssZ") < 5
