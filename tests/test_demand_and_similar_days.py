@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lakecurate.operators import demand, purchases, similar_days
 from lakecurate.plans import meters
+from lakecurate.session import materialize
 
 UTC = dt.timezone.utc
 HOURLY = "account_key string, hour_start timestamp, energy double"
@@ -117,6 +118,17 @@ def test_days_of_equal_shape_find_each_other(spark, monkeypatch):
     assert check_neighbours(days, found, 3) >= 0.9
 
 
+def test_shapes_are_searched_for_by_number(spark):
+    days = {("m", f"2025-01-0{i + 1}"): np.arange(24) + 9 * i for i in range(4)}
+    shapes = materialize(similar_days.distinct_shapes(
+        similar_days.day_shapes(hourly_readings(spark, days)), 2), "shapes")
+    found = similar_days.similar_shapes(shapes, 2)
+    # Text ids would be the larger part of what is sent between tasks.
+    assert found.dtypes == [("number", "bigint"), ("other", "bigint"), ("similarity", "double")]
+    numbers = {row["number"] for row in shapes.collect()}
+    assert len(numbers) == 4 and {row["number"] for row in found.collect()} == numbers
+
+
 @pytest.mark.parametrize("count", [0, 1, 2, 4])
 def test_few_days_have_few_neighbours(spark, count):
     days = {("m", f"2025-01-0{i + 1}"): np.arange(24) + 9 * i for i in range(count)}
